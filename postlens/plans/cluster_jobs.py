@@ -55,3 +55,54 @@ def kmeans_with_sentiment(spark: SparkSession, data_dir: str, seed: int = KMEANS
         .join(fit.assigned.select("tweet_id", "cluster"), "tweet_id")
         .select("tweet_id", "score", "pc1", "pc2", "cluster")
     )
+
+
+MIXTURE_K = 3
+MIXTURE_SEED = 42
+DBSCAN_EPS = 0.5
+DBSCAN_MIN_SAMPLES = 2
+EPS_SWEEP = (0.25, 0.5, 1.0, 2.0)
+
+
+def mixture_labels(corpus: Corpus, k: int = MIXTURE_K, seed: int = MIXTURE_SEED) -> DataFrame:
+    """``(tweet_id, probs, cluster)`` of the Gaussian mixture fitted on the corpus."""
+    from postlens.operators.mixture import fit_mixture, mixture_posteriors, order_components
+
+    fit = fit_mixture(corpus.features, k=k, seed=seed)
+    return order_components(mixture_posteriors(corpus.features, fit), k)
+
+
+def gaussian_mixture(spark: SparkSession, data_dir: str, seed: int = MIXTURE_SEED) -> DataFrame:
+    """Three full-covariance Gaussian components: posterior probabilities and likeliest component."""
+    return mixture_labels(Corpus(spark, data_dir), seed=seed)
+
+
+def dbscan_labels(corpus: Corpus, eps: float = DBSCAN_EPS, min_samples: int = DBSCAN_MIN_SAMPLES) -> DataFrame:
+    from postlens.operators.dbscan import dbscan as run_dbscan
+
+    grid = fit_projection(corpus.features, k=3)
+    return run_dbscan(corpus.features, grid, eps=eps, min_samples=min_samples)
+
+
+def dbscan(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS,
+           min_samples: int = DBSCAN_MIN_SAMPLES) -> DataFrame:
+    """Density clustering (eps 0.5, min_samples 2), noise -1, with the 2-D projection."""
+    corpus = Corpus(spark, data_dir)
+    labels = dbscan_labels(corpus, eps, min_samples)
+    return corpus.with_projection(labels).select("tweet_id", "pc1", "pc2", "cluster")
+
+
+def dbscan_eps_sweep(spark: SparkSession, data_dir: str, eps_values=EPS_SWEEP) -> DataFrame:
+    """Clusters, noise and largest cluster of DBSCAN for several radii."""
+    corpus = Corpus(spark, data_dir)
+    grid = fit_projection(corpus.features, k=3)
+    from postlens.operators.dbscan import dbscan as run_dbscan
+
+    rows = []
+    for eps in eps_values:
+        labels = run_dbscan(corpus.features, grid, eps=eps, min_samples=DBSCAN_MIN_SAMPLES)
+        sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
+        clusters = [r["n"] for r in sizes if r["cluster"] != -1]
+        noise = sum(r["n"] for r in sizes if r["cluster"] == -1)
+        rows.append((float(eps), len(clusters), int(noise), int(max(clusters) if clusters else 0)))
+    return spark.createDataFrame(rows, "eps double, clusters bigint, noise bigint, largest bigint")

@@ -32,6 +32,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("POSTLENS_DRIVER_MEMORY", "16g"))
         .config("spark.sql.autoBroadcastJoinThreshold", str(32 * 1024 * 1024))
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -77,3 +79,24 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job named ``name``."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "spark.postlens.packageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per session.
+
+    Jobs that run Python on executors (``mapInPandas``) call this; clusters where the package is
+    installed on every node lose nothing but a small upload.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="postlens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "postlens"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
