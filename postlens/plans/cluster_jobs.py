@@ -106,3 +106,72 @@ def dbscan_eps_sweep(spark: SparkSession, data_dir: str, eps_values=EPS_SWEEP) -
         noise = sum(r["n"] for r in sizes if r["cluster"] == -1)
         rows.append((float(eps), len(clusters), int(noise), int(max(clusters) if clusters else 0)))
     return spark.createDataFrame(rows, "eps double, clusters bigint, noise bigint, largest bigint")
+
+
+def _labelling(corpus: Corpus, method: str) -> DataFrame:
+    """``(tweet_id, cluster)`` of a named labelling of the corpus."""
+    if method == "dbscan":
+        return dbscan_labels(corpus)
+    if method == "kmeans":
+        return kmeans_fit(corpus).assigned.select("tweet_id", "cluster")
+    if method == "gaussian_mixture":
+        return mixture_labels(corpus).select("tweet_id", "cluster")
+    raise ValueError(f"unknown labelling {method!r}")
+
+
+def cluster_profile(spark: SparkSession, data_dir: str, labelling: str = "dbscan") -> DataFrame:
+    """Size, share, RMS radius and mean document length of each cluster of a labelling."""
+    from postlens.operators.reports import cluster_profile as profile
+
+    corpus = Corpus(spark, data_dir)
+    return profile(_labelling(corpus, labelling), corpus.features, corpus.docs)
+
+
+def cluster_labels(spark: SparkSession, data_dir: str, labelling: str = "dbscan") -> DataFrame:
+    """Sorted distinct labels of a labelling (noise included) with member counts."""
+    from postlens.operators.reports import cluster_labels as labels_of
+
+    return labels_of(_labelling(Corpus(spark, data_dir), labelling))
+
+
+def cluster_members(spark: SparkSession, data_dir: str, labelling: str = "dbscan", label: int = 0) -> DataFrame:
+    """Members of one cluster with their document and projection."""
+    from postlens.operators.reports import cluster_members as members
+
+    corpus = Corpus(spark, data_dir)
+    return members(_labelling(corpus, labelling), corpus.docs, corpus.projected(), label)
+
+
+def cluster_top_buckets(spark: SparkSession, data_dir: str, labelling: str = "dbscan") -> DataFrame:
+    """Five heaviest hash buckets per cluster with their commonest tokens."""
+    from postlens.operators.reports import cluster_top_buckets as top_buckets
+    from postlens.plans.feature_jobs import bucket_vocabulary
+
+    corpus = Corpus(spark, data_dir)
+    return top_buckets(_labelling(corpus, labelling), corpus.features, bucket_vocabulary(spark, data_dir))
+
+
+def cluster_daily_share(spark: SparkSession, data_dir: str, labelling: str = "dbscan") -> DataFrame:
+    """Each day's share of posts in each cluster."""
+    from postlens.operators.reports import cluster_daily_share as daily_share
+    from postlens.plans.common import current_posts
+    from postlens.sources.tables import utc_day
+
+    corpus = Corpus(spark, data_dir)
+    days = current_posts(spark, data_dir, ["created_at"]).select("tweet_id", utc_day("created_at").alias("day"))
+    return daily_share(_labelling(corpus, labelling), days)
+
+
+def sentiment_by_cluster(spark: SparkSession, data_dir: str, seed: int = KMEANS_SEED) -> DataFrame:
+    """Score statistics per k-means cluster, without ('tfidf') and with ('with_sentiment') the score feature."""
+    from postlens.operators.reports import score_stats
+
+    corpus = Corpus(spark, data_dir)
+    plain = kmeans_fit(corpus, seed).assigned.select("tweet_id", "cluster")
+    feats = corpus.sentiment_features()
+    with_s = fit_kmeans(feats.select("tweet_id", "features"), k=KMEANS_K, max_iter=KMEANS_ITERATIONS,
+                        seed=seed).assigned.select("tweet_id", "cluster")
+    scores = corpus.scores
+    return score_stats(plain, scores).withColumn("variant", F.lit("tfidf")).unionByName(
+        score_stats(with_s, scores).withColumn("variant", F.lit("with_sentiment"))
+    ).select("variant", "cluster", "posts", "mean_score", "stddev_score", "positive_share", "negative_share")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -18,3 +19,49 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     write_table(df, path, partition_by=partition_by)
     stored = spark.read.parquet(path)
     return stored.select(*df.columns)
+
+
+# ---------------------------------------------------------------------------------------------
+# Batches committed through a ledger: outputs are written under ``batch_id=<id>`` partitions and
+# only batches listed in the ledger are visible, so a run that stops before committing leaves
+# nothing behind, and a rerun of a committed batch adds nothing.
+
+LEDGER = "_ledger"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """``(batch_id, item)`` rows of committed batches (empty when nothing was committed)."""
+    path = f"{store}/{LEDGER}"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "batch_id string, item string")
+    return spark.read.parquet(path)
+
+
+def write_batch(df: DataFrame, store: str, table: str, batch_id: str) -> None:
+    """Write one batch of ``table``; invisible until :func:`commit_batch`."""
+    df.write.mode("overwrite").parquet(f"{store}/{table}/batch_id={batch_id}")
+
+
+def commit_batch(spark: SparkSession, store: str, batch_id: str, items: DataFrame) -> None:
+    """Record ``items`` (one string column) as processed by ``batch_id``."""
+    rows = items.select(F.lit(batch_id).alias("batch_id"), F.col(items.columns[0]).cast("string").alias("item"))
+    rows.write.mode("append").parquet(f"{store}/{LEDGER}")
+
+
+def read_committed(spark: SparkSession, store: str, table: str, schema: str | None = None) -> DataFrame:
+    """All committed batches of ``table``."""
+    path = f"{store}/{table}"
+    if not _exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
+    batches = read_ledger(spark, store).select("batch_id").distinct()
+    data = spark.read.parquet(path)
+    return data.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
