@@ -65,3 +65,31 @@ def read_committed(spark: SparkSession, store: str, table: str, schema: str | No
     batches = read_ledger(spark, store).select("batch_id").distinct()
     data = spark.read.parquet(path)
     return data.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+
+
+def upsert_snapshot(spark: SparkSession, store: str, updates: DataFrame, key: str, order: list,
+                    batch_id: str) -> None:
+    """Merge ``updates`` into the keyed table at ``store``: per key the row first in ``order`` wins.
+
+    Each merge writes a new snapshot ``<store>/snapshot/<batch_id>`` and then commits it; a batch
+    already committed is skipped, so replays after a restart change nothing.
+    """
+    from pyspark.sql import Window
+
+    ledger = read_ledger(spark, store)
+    done = [r["batch_id"] for r in ledger.select("batch_id").collect()]
+    if batch_id in done:
+        return
+    rows = updates
+    if done:
+        rows = read_snapshot(spark, store).select(*updates.columns).unionByName(updates)
+    w = Window.partitionBy(key).orderBy(*order)
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    latest.write.mode("overwrite").parquet(f"{store}/snapshot/{batch_id}")
+    commit_batch(spark, store, batch_id, spark.createDataFrame([(batch_id,)], "item string"))
+
+
+def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
+    """The latest committed snapshot written by :func:`upsert_snapshot`."""
+    items = sorted(r["item"] for r in read_ledger(spark, store).collect())
+    return spark.read.parquet(f"{store}/snapshot/{items[-1]}")
