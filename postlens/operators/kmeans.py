@@ -43,8 +43,7 @@ def fit_kmeans(features: DataFrame, key: str = "tweet_id", k: int = 3, max_iter:
         km = km.setSeed(seed)
     model = km.fit(vec)
     centers = np.array([c for c in model.clusterCenters()])
-    idx, _ = nearest_center(F.col(col), centers)
-    labelled = features.select(key, col, idx.alias("cluster"))
+    labelled = model.transform(vec).select(key, col, F.col("cluster").cast("int").alias("cluster"))
     renumbered, mapping = small_renumber(labelled, key, "cluster")
     return KMeansFit(centers, renumbered, mapping)
 

@@ -55,10 +55,14 @@ def _few(df: DataFrame, limit: int = 1_000_000) -> bool:
 
 
 def small_renumber(labels: DataFrame, key: str = "tweet_id", label: str = "cluster") -> tuple[DataFrame, dict]:
-    """Renumber a handful of labels (k-means, mixtures) by least key; returns the old-to-new map."""
+    """Renumber model labels (k-means, mixtures; at most a few thousand) by least key.
+
+    Returns the relabelled rows and the old-to-new map; the map is joined as a broadcast table
+    whose size is the model's cluster count.
+    """
     firsts = sorted((r["_first"], r[label]) for r in labels.groupBy(label).agg(F.min(key).alias("_first")).collect())
-    mapping = {old: new for new, (_, old) in enumerate(firsts)}
-    expr = F.lit(None).cast("int")
-    for old, new in mapping.items():
-        expr = F.when(F.col(label) == old, F.lit(new)).otherwise(expr)
-    return labels.withColumn(label, expr), mapping
+    mapping = {int(old): new for new, (_, old) in enumerate(firsts)}
+    spark = labels.sparkSession
+    table = spark.createDataFrame([(o, n) for o, n in mapping.items()], "_old int, _new int")
+    out = labels.join(F.broadcast(table), F.col(label).cast("int") == F.col("_old"), "left")
+    return out.withColumn(label, F.col("_new")).drop("_old", "_new"), mapping

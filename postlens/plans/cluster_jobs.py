@@ -175,3 +175,95 @@ def sentiment_by_cluster(spark: SparkSession, data_dir: str, seed: int = KMEANS_
     return score_stats(plain, scores).withColumn("variant", F.lit("tfidf")).unionByName(
         score_stats(with_s, scores).withColumn("variant", F.lit("with_sentiment"))
     ).select("variant", "cluster", "posts", "mean_score", "stddev_score", "positive_share", "negative_share")
+
+
+WARD_K = 3
+
+
+def ward_labels(corpus: Corpus, k: int = WARD_K):
+    from postlens.operators.ward import ward
+
+    return ward(corpus.features, k)
+
+
+def agglomerative(spark: SparkSession, data_dir: str, k: int = WARD_K) -> DataFrame:
+    """Exact bottom-up Ward clustering cut at three clusters, with the 2-D projection."""
+    corpus = Corpus(spark, data_dir)
+    labels, _ = ward_labels(corpus, k)
+    return corpus.with_projection(labels).select("tweet_id", "pc1", "pc2", "cluster")
+
+
+def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merge of the Ward hierarchy: step (by cost), the two merged clusters (leaf ids), cost, size.
+
+    Leaves are groups of identical documents named by their least tweet_id; a merged cluster
+    keeps the smaller id of the two.
+    """
+    from postlens.operators.dbscan import collapse_identical
+    from postlens.operators.ward import ward_tree
+
+    corpus = Corpus(spark, data_dir)
+    points, _ = collapse_identical(corpus.features)
+    return ward_tree(points)
+
+
+def approx_agglomerative(spark: SparkSession, data_dir: str, k: int = WARD_K, micro: int = 500) -> DataFrame:
+    """Ward clustering for large corpora: Ward on weighted k-means micro-clusters, cut at three."""
+    from postlens.operators.ward import ward_on_microclusters
+
+    corpus = Corpus(spark, data_dir)
+    labels, _ = ward_on_microclusters(corpus.features, k, micro)
+    return corpus.with_projection(labels).select("tweet_id", "pc1", "pc2", "cluster")
+
+
+def affinity_labels(corpus: Corpus) -> DataFrame:
+    from postlens.operators.affinity import affinity_propagation
+
+    return affinity_propagation(corpus.features)
+
+
+def approx_affinity_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exemplar clustering in bounded groups, then of the exemplars, then assignment of every document."""
+    return affinity_labels(Corpus(spark, data_dir))
+
+
+def hybrid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On non-empty documents (TF-IDF refitted): mixture label, exemplar label, and the mixture label as cluster.
+
+    A mixture label is never -1, so the exemplar label never replaces it; both are returned.
+    """
+    corpus = Corpus(spark, data_dir, non_empty=True)
+    mixture = mixture_labels(corpus).select("tweet_id", F.col("cluster").alias("mixture_label"))
+    exemplar = affinity_labels(corpus).select("tweet_id", F.col("cluster").alias("exemplar_label"))
+    labels = mixture.join(exemplar, "tweet_id").withColumn(
+        "cluster", F.when(F.col("mixture_label") != -1, F.col("mixture_label")).otherwise(F.col("exemplar_label")))
+    return corpus.with_projection(labels).select("tweet_id", "pc1", "pc2", "cluster", "mixture_label",
+                                                 "exemplar_label")
+
+
+def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster count, noise share, within-cluster sum of squares and silhouette for every method."""
+    from postlens.operators.reports import labelling_quality
+    from postlens.operators.ward import ward_on_microclusters
+
+    corpus = Corpus(spark, data_dir)
+    feats = corpus.features
+    sent = corpus.sentiment_features()
+    sent_fit = fit_kmeans(sent.select("tweet_id", "features"), k=KMEANS_K, max_iter=KMEANS_ITERATIONS,
+                          seed=KMEANS_SEED)
+    hybrid_corpus = Corpus(spark, data_dir, non_empty=True)
+    runs = [
+        ("kmeans", kmeans_fit(corpus).assigned.select("tweet_id", "cluster"), feats),
+        ("kmeans_sentiment", sent_fit.assigned.select("tweet_id", "cluster"), sent.select("tweet_id", "features")),
+        ("dbscan", dbscan_labels(corpus), feats),
+        ("agglomerative", ward_on_microclusters(feats, WARD_K)[0], feats),
+        ("affinity_propagation", affinity_labels(corpus).select("tweet_id", "cluster"), feats),
+        ("gaussian_mixture", mixture_labels(corpus).select("tweet_id", "cluster"), feats),
+        ("hybrid", mixture_labels(hybrid_corpus).select("tweet_id", "cluster"), hybrid_corpus.features),
+    ]
+    rows = []
+    for name, labels, features in runs:
+        q = labelling_quality(labels, features)
+        rows.append((name, q["documents"], q["clusters"], q["noise_share"], q["wss"], q["silhouette"]))
+    return spark.createDataFrame(rows, "method string, documents bigint, clusters bigint, noise_share double, "
+                                       "wss double, silhouette double")
