@@ -1,9 +1,87 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over the tables as views.
 
-Used by the test suite to compare the Spark jobs with an independent engine. Only jobs whose
-result SQL can state exactly are listed.
+The test suite runs these in DuckDB and compares them with the Spark jobs. Only jobs whose
+result plain SQL can state exactly are listed; the character classes are the ones the Spark
+expressions use.
 """
 
 from __future__ import annotations
 
-ALL: dict[str, str] = {}
+from postlens.functions.text import WS
+
+CURRENT_ROWS = """
+  SELECT * FROM tweets
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at DESC) = 1
+"""
+
+UTC_DAY = "CAST(timezone('UTC', created_at) AS DATE)"
+
+RAW_LENGTH_PROFILE = """
+SELECT count(length(tweet))::BIGINT AS texts,
+       coalesce(sum(length(tweet)), 0)::BIGINT AS total_length,
+       avg(length(tweet)) AS mean_length,
+       stddev_pop(length(tweet)) AS stddev_length,
+       max(length(tweet))::BIGINT AS max_length,
+       min(length(tweet))::BIGINT AS min_length
+FROM tweets
+"""
+
+STRIP_URLS = f"""
+SELECT tweet_id, tweet, regexp_replace(tweet, 'http[^{WS}]+', '', 'g') AS text FROM ({CURRENT_ROWS})
+"""
+
+STRIP_HTML = f"""
+SELECT tweet_id, tweet, regexp_replace(tweet, '<[^>\\n]*>', '', 'g') AS text FROM ({CURRENT_ROWS})
+"""
+
+STRIP_SPECIAL = f"""
+SELECT tweet_id, tweet, regexp_replace(tweet, '[^A-Za-z0-9{WS}]', '', 'g') AS text FROM ({CURRENT_ROWS})
+"""
+
+TO_DAY = f"""
+SELECT tweet_id, date,
+       CAST(try_strptime(nullif(regexp_extract(trim(date), '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:$|[ T])', 1), ''),
+                         '%Y-%m-%d') AS DATE) AS day
+FROM ({CURRENT_ROWS})
+"""
+
+DAILY_POST_VOLUME = f"""
+WITH cur AS ({CURRENT_ROWS}),
+per AS (
+  SELECT {UTC_DAY} AS day, account, count(*) AS n, count(retweet_of) AS reposts,
+         count(*) FILTER (WHERE tweet IS NULL) AS null_texts
+  FROM cur GROUP BY ALL)
+SELECT day, sum(n)::BIGINT AS posts, count(*)::BIGINT AS accounts, sum(reposts)::BIGINT AS reposts,
+       sum(null_texts)::BIGINT AS null_texts, max(n) / sum(n) AS hot_share
+FROM per GROUP BY day
+"""
+
+LATE_ARRIVALS = f"""
+WITH firsts AS (
+  SELECT * FROM tweets
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at) = 1),
+d AS (
+  SELECT {UTC_DAY} AS day, epoch_us(ingested_at) - epoch_us(created_at) AS us FROM firsts),
+r AS (
+  SELECT day, us, floor(us / 1000000)::BIGINT AS s,
+         row_number() OVER (PARTITION BY day ORDER BY us) AS rn,
+         count(*) OVER (PARTITION BY day) AS n
+  FROM d)
+SELECT day, count(*)::BIGINT AS posts,
+       count(*) FILTER (WHERE us > 3600::BIGINT * 1000000)::BIGINT AS late_1h,
+       count(*) FILTER (WHERE us > 48::BIGINT * 3600 * 1000000)::BIGINT AS late_48h,
+       count(*) FILTER (WHERE us > 7::BIGINT * 24 * 3600 * 1000000)::BIGINT AS late_7d,
+       max(s)::BIGINT AS max_delay_s,
+       max(s) FILTER (WHERE rn = (99 * n + 99) // 100)::BIGINT AS p99_delay_s
+FROM r GROUP BY day
+"""
+
+ALL: dict[str, str] = {
+    "raw_length_profile": RAW_LENGTH_PROFILE,
+    "strip_urls": STRIP_URLS,
+    "strip_html": STRIP_HTML,
+    "strip_special": STRIP_SPECIAL,
+    "to_day": TO_DAY,
+    "daily_post_volume": DAILY_POST_VOLUME,
+    "late_arrivals": LATE_ARRIVALS,
+}
