@@ -36,24 +36,35 @@ def collapse_identical(features: DataFrame, key: str = "tweet_id", col: str = "f
     return points.select("pid", col, "w"), members
 
 
-def neighbour_pairs(points: DataFrame, projection: Projection, eps: float, col: str = "features") -> DataFrame:
-    """``(a, b, wa, wb)`` for all pairs of distinct points with distance <= eps (a < b)."""
+def neighbour_pairs(points: DataFrame, projection: Projection, eps: float, col: str = "features",
+                    grid_dims: int = 3) -> DataFrame:
+    """``(a, b, wa, wb)`` for all pairs of distinct points with distance <= eps (a < b).
+
+    The first ``grid_dims`` projected coordinates define the grid; all projected coordinates
+    give a lower bound of the distance (an orthonormal projection never lengthens it), which
+    discards most candidates with plain arithmetic before the full distance is computed.
+    """
     coords = projection.columns(col)
-    dims = len(coords)
+    names = [f"_c{j}" for j in range(len(coords))]
     cells = points.select(
         "pid", col, "w",
-        F.sqrt(sq_distance(F.col(col), F.array_repeat(F.lit(0.0), F.size(col)))).alias("norm"),
-        F.array(*[F.floor(c / F.lit(eps)).cast("long") for c in coords]).alias("cell"),
+        *[c.alias(nm) for c, nm in zip(coords, names)],
+    ).select(
+        "*",
+        F.array(*[F.floor(F.col(nm) / F.lit(eps)).cast("long") for nm in names[:grid_dims]]).alias("cell"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=min(grid_dims, len(names)))]
     offs = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
     probes = cells.select(
-        F.col("pid").alias("a"), F.col(col).alias("fa"), F.col("w").alias("wa"), F.col("norm").alias("na"),
+        F.col("pid").alias("a"), F.col(col).alias("fa"), F.col("w").alias("wa"),
+        *[F.col(nm).alias(nm + "a") for nm in names],
         F.explode(F.transform(offs, lambda o: F.zip_with(F.col("cell"), o, lambda c, d: c + d))).alias("cell"),
     )
     targets = cells.select(F.col("pid").alias("b"), F.col(col).alias("fb"), F.col("w").alias("wb"),
-                           F.col("norm").alias("nb"), "cell")
-    cand = probes.join(targets, "cell").where((F.col("a") < F.col("b")) & (F.abs(F.col("na") - F.col("nb")) <= eps))
+                           *[F.col(nm).alias(nm + "b") for nm in names], "cell")
+    lower = sum(((F.col(nm + "a") - F.col(nm + "b")) * (F.col(nm + "a") - F.col(nm + "b")) for nm in names),
+                F.lit(0.0))
+    cand = probes.join(targets, "cell").where((F.col("a") < F.col("b")) & (lower <= eps * eps))
     return cand.where(sq_distance(F.col("fa"), F.col("fb")) <= eps * eps).select("a", "b", "wa", "wb")
 
 

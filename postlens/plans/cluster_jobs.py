@@ -62,6 +62,8 @@ MIXTURE_SEED = 42
 DBSCAN_EPS = 0.5
 DBSCAN_MIN_SAMPLES = 2
 EPS_SWEEP = (0.25, 0.5, 1.0, 2.0)
+# Principal axes used by DBSCAN: the first three form the neighbour grid, all eight bound distances.
+DBSCAN_BOUND_DIMS = 8
 
 
 def mixture_labels(corpus: Corpus, k: int = MIXTURE_K, seed: int = MIXTURE_SEED) -> DataFrame:
@@ -80,7 +82,7 @@ def gaussian_mixture(spark: SparkSession, data_dir: str, seed: int = MIXTURE_SEE
 def dbscan_labels(corpus: Corpus, eps: float = DBSCAN_EPS, min_samples: int = DBSCAN_MIN_SAMPLES) -> DataFrame:
     from postlens.operators.dbscan import dbscan as run_dbscan
 
-    grid = fit_projection(corpus.features, k=3)
+    grid = fit_projection(corpus.features, k=DBSCAN_BOUND_DIMS)
     return run_dbscan(corpus.features, grid, eps=eps, min_samples=min_samples)
 
 
@@ -95,7 +97,7 @@ def dbscan(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS,
 def dbscan_eps_sweep(spark: SparkSession, data_dir: str, eps_values=EPS_SWEEP) -> DataFrame:
     """Clusters, noise and largest cluster of DBSCAN for several radii."""
     corpus = Corpus(spark, data_dir)
-    grid = fit_projection(corpus.features, k=3)
+    grid = fit_projection(corpus.features, k=DBSCAN_BOUND_DIMS)
     from postlens.operators.dbscan import dbscan as run_dbscan
 
     rows = []
