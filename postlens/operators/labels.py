@@ -24,9 +24,13 @@ def dense_index(df: DataFrame, order: str, out: str = "index", partitions: int |
     Scales past one task: rows are range-partitioned and numbered within partitions, and only
     the per-partition counts come to the driver to form offsets.
     """
+    from postlens.session import ensure_checkpoint_dir
+
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, order).withColumn("_pid", F.spark_partition_id())
+    # Range bounds are sampled, so the partitioning is stored once and both passes read it.
+    ranged = df.repartitionByRange(n_parts, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, acc = {}, 0
     for pid in sorted(counts):
