@@ -4,7 +4,8 @@ from postlens.functions import text as T
 from postlens.functions.dates import to_day
 from postlens.operators.text_ops import tokenize
 
-# Input and expected output of the seven cleaning steps with an empty contraction table.
+# Made-up post texts (not real posts) and their expected output after the seven cleaning steps,
+# with an empty contraction table.
 CLEAN_CASES = [
     ("BREAKING: Storm hits https://t.co/Ab1 now!", "breaking storm hits  now"),
     ("<b>Hi</b> @CNN #News", "hi cnn news"),
