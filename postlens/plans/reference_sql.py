@@ -7,7 +7,7 @@ expressions use.
 
 from __future__ import annotations
 
-from postlens.functions.text import WS
+from postlens.functions.text import PIECE_PATTERN, TAG_PATTERN, URL_PATTERN, WS, _clean_keep_class
 
 CURRENT_ROWS = """
   SELECT * FROM tweets
@@ -76,7 +76,79 @@ SELECT day, count(*)::BIGINT AS posts,
 FROM r GROUP BY day
 """
 
+CONTRACTIONS = "(SELECT map(list(form), list(expansion)) AS cmap FROM contraction_map)"
+
+# Lower-case, then replace each word piece found in the contraction map (curly apostrophe read as straight).
+_SQL_PIECES = PIECE_PATTERN.replace("'", "''")
+EXPANDED = (
+    "CASE WHEN tweet IS NULL THEN NULL ELSE array_to_string(list_transform("
+    f"regexp_extract_all(lower(tweet), '{_SQL_PIECES}'), "
+    "lambda p: coalesce(m.cmap[replace(p, '’', \"'\")], p)), '') END"
+).replace('"\'"', "''''")
+
+# The seven cleaning steps: expansion, links, tags, then everything but ASCII letters, digits and
+# the whitespace characters that survive decomposition.
+CLEAN = (
+    f"regexp_replace(regexp_replace(regexp_replace({EXPANDED}, '{URL_PATTERN}', '', 'g'), "
+    f"'{TAG_PATTERN}', '', 'g'), '[^{_clean_keep_class()}]', '', 'g')"
+)
+
+EXPAND_CONTRACTIONS = f"""
+SELECT tweet_id, tweet, {EXPANDED} AS text FROM ({CURRENT_ROWS}) AS cur, {CONTRACTIONS} AS m
+"""
+
+PREPARE_TEXT = f"""
+SELECT tweet_id, lower(coalesce({CLEAN}, '')) AS doc FROM ({CURRENT_ROWS}) AS cur, {CONTRACTIONS} AS m
+"""
+
+DROP_EMPTY_TEXT = f"""
+SELECT * FROM ({PREPARE_TEXT}) WHERE doc <> ''
+"""
+
+CLEAN_LENGTH_PROFILE = f"""
+WITH c AS (SELECT length({CLEAN}) AS n FROM tweets, {CONTRACTIONS} AS m)
+SELECT count(n)::BIGINT AS texts, coalesce(sum(n), 0)::BIGINT AS total_length, avg(n) AS mean_length,
+       stddev_pop(n) AS stddev_length, max(n)::BIGINT AS max_length, min(n)::BIGINT AS min_length
+FROM c
+"""
+
+LENGTH_PROFILE_BY_ACCOUNT = f"""
+WITH c AS (SELECT account, tweet, {CLEAN} AS clean FROM ({CURRENT_ROWS}) AS cur, {CONTRACTIONS} AS m)
+SELECT account, count(*)::BIGINT AS posts, count(*) FILTER (WHERE tweet IS NULL)::BIGINT AS null_texts,
+       avg(length(tweet)) AS mean_raw_length, avg(length(clean)) AS mean_clean_length,
+       stddev_pop(length(clean)) AS stddev_clean_length, max(length(tweet))::BIGINT AS max_raw_length
+FROM c GROUP BY account
+"""
+
+CLEANING_SHRINKAGE = f"""
+WITH c AS (SELECT account, tweet, {CLEAN} AS clean FROM ({CURRENT_ROWS}) AS cur, {CONTRACTIONS} AS m
+           WHERE tweet IS NOT NULL),
+a AS (SELECT account, count(*)::BIGINT AS posts, sum(length(tweet))::BIGINT AS raw_chars,
+             sum(length(clean))::BIGINT AS clean_chars,
+             count(*) FILTER (WHERE regexp_matches(tweet, '[^{WS}]')
+                              AND NOT regexp_matches(clean, '[^{WS}]'))::BIGINT AS emptied
+      FROM c GROUP BY account)
+SELECT account, posts, raw_chars, clean_chars,
+       CASE WHEN raw_chars = 0 THEN NULL ELSE 1 - clean_chars / raw_chars END AS removed_share, emptied
+FROM a
+"""
+
+DUPLICATE_TEXT_GROUPS = f"""
+WITH d AS (SELECT tweet_id, account, lower(coalesce({CLEAN}, '')) AS doc
+           FROM ({CURRENT_ROWS}) AS cur, {CONTRACTIONS} AS m)
+SELECT doc, count(*)::BIGINT AS posts, min(tweet_id) AS first_tweet_id,
+       count(DISTINCT account)::BIGINT AS accounts
+FROM d GROUP BY doc HAVING count(*) >= 2
+"""
+
 ALL: dict[str, str] = {
+    "expand_contractions": EXPAND_CONTRACTIONS,
+    "prepare_text": PREPARE_TEXT,
+    "drop_empty_text": DROP_EMPTY_TEXT,
+    "clean_length_profile": CLEAN_LENGTH_PROFILE,
+    "length_profile_by_account": LENGTH_PROFILE_BY_ACCOUNT,
+    "cleaning_shrinkage": CLEANING_SHRINKAGE,
+    "duplicate_text_groups": DUPLICATE_TEXT_GROUPS,
     "raw_length_profile": RAW_LENGTH_PROFILE,
     "strip_urls": STRIP_URLS,
     "strip_html": STRIP_HTML,
