@@ -83,7 +83,7 @@ _SQL_PIECES = PIECE_PATTERN.replace("'", "''")
 EXPANDED = (
     "CASE WHEN tweet IS NULL THEN NULL ELSE array_to_string(list_transform("
     f"regexp_extract_all(lower(tweet), '{_SQL_PIECES}'), "
-    "lambda p: coalesce(m.cmap[replace(p, '’', )], p)), ) END"
+    "lambda p: coalesce(m.cmap[replace(p, '’', '''')], p)), '') END"
 )
 
 # The seven cleaning steps: expansion, links, tags, then everything but ASCII letters, digits and
