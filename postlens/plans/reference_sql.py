@@ -38,6 +38,11 @@ STRIP_SPECIAL = f"""
 SELECT tweet_id, tweet, regexp_replace(tweet, '[^A-Za-z0-9{WS}]', '', 'g') AS text FROM ({CURRENT_ROWS})
 """
 
+TO_DAY_EXPR = (
+    "CAST(try_strptime(nullif(regexp_extract(trim(date), '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])', 1), ''), "
+    "'%Y-%m-%d') AS DATE)"
+)
+
 TO_DAY = f"""
 SELECT tweet_id, date,
        CAST(try_strptime(nullif(regexp_extract(trim(date), '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:$|[ T])', 1), ''),
@@ -141,7 +146,42 @@ SELECT doc, count(*)::BIGINT AS posts, min(tweet_id) AS first_tweet_id,
 FROM d GROUP BY doc HAVING count(*) >= 2
 """
 
+TOP_TOKENS = f"""
+WITH d AS ({PREPARE_TEXT}),
+t AS (SELECT tweet_id, unnest(regexp_split_to_array(doc, '[ \\t\\n\\x0B\\f\\r]')) AS token FROM d),
+c AS (SELECT token, count(DISTINCT tweet_id)::BIGINT AS docs, count(*)::BIGINT AS occurrences
+      FROM t WHERE token <> '' GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY docs DESC, token) AS INTEGER) AS rank, token, docs, occurrences
+FROM c ORDER BY docs DESC, token LIMIT 100
+"""
+
+TWEET_QUALITY_CHECKS = f"""
+WITH f AS (
+  SELECT *, {TO_DAY_EXPR} AS day FROM tweets),
+per_post AS (
+  SELECT account, tweet_id, count(*) AS n, count(DISTINCT ingested_at) AS versions,
+         count(*) FILTER (WHERE tweet IS NULL) AS null_text,
+         count(*) FILTER (WHERE tweet IS NOT NULL AND regexp_matches(tweet, '^[{WS}]*$')) AS blank_text,
+         count(*) FILTER (WHERE day IS NULL) AS bad_date,
+         count(*) FILTER (WHERE day IS NOT NULL AND day <> {UTC_DAY}) AS date_mismatch,
+         count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(created_at) > 48::BIGINT * 3600 * 1000000) AS late
+  FROM f GROUP BY account, tweet_id),
+orphans AS (
+  SELECT account, count(*) AS orphan_retweets FROM tweets
+  WHERE retweet_of IS NOT NULL AND retweet_of NOT IN (SELECT tweet_id FROM tweets)
+  GROUP BY account)
+SELECT p.account, sum(n)::BIGINT AS rows, sum(n - versions)::BIGINT AS repeat_rows,
+       count(*) FILTER (WHERE versions >= 2)::BIGINT AS redeliveries,
+       sum(null_text)::BIGINT AS null_text, sum(blank_text)::BIGINT AS blank_text,
+       sum(bad_date)::BIGINT AS bad_date, sum(date_mismatch)::BIGINT AS date_mismatch,
+       sum(late)::BIGINT AS late_rows, coalesce(max(o.orphan_retweets), 0)::BIGINT AS orphan_retweets
+FROM per_post p LEFT JOIN orphans o ON p.account = o.account
+GROUP BY p.account
+"""
+
 ALL: dict[str, str] = {
+    "top_tokens": TOP_TOKENS,
+    "tweet_quality_checks": TWEET_QUALITY_CHECKS,
     "expand_contractions": EXPAND_CONTRACTIONS,
     "prepare_text": PREPARE_TEXT,
     "drop_empty_text": DROP_EMPTY_TEXT,
