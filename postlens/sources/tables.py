@@ -60,3 +60,27 @@ def utc_day(col: str = "created_at"):
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def read_posts_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
+    """Read post files in CSV with a header.
+
+    Quoted fields may hold line breaks and doubled quotes, and outer spaces are kept (trimming
+    would change lengths and tokens). Without ``schema`` every column is a string unless
+    ``infer`` is set. Multi-line records cannot be split inside a file, so large inputs are best
+    converted to Parquet once.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", infer)
+    return reader.csv(path)
+
+
+def write_posts_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a post table as CSV with a header that :func:`read_posts_csv` reads back unchanged,
+    except that empty strings come back as NULL (CSV has one empty field for both)."""
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
