@@ -44,9 +44,7 @@ TO_DAY_EXPR = (
 )
 
 TO_DAY = f"""
-SELECT tweet_id, date,
-       CAST(try_strptime(nullif(regexp_extract(trim(date), '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:$|[ T])', 1), ''),
-                         '%Y-%m-%d') AS DATE) AS day
+SELECT tweet_id, date, {TO_DAY_EXPR} AS day
 FROM ({CURRENT_ROWS})
 """
 
