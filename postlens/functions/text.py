@@ -137,13 +137,26 @@ def expand_contractions(c, contractions: Column | dict[str, str]) -> Column:
     """Replace each word piece found in the dictionary (curly apostrophe read as straight).
 
     The input is used as given; callers lower-case first. Pieces are never merged, so a form
-    only matches a whole word piece.
+    only matches a whole word piece. A literal map is searched entry by entry, so pieces without
+    an apostrophe are only looked up when the dictionary has apostrophe-free forms of that kind.
     """
-    m = contractions if isinstance(contractions, Column) else contraction_map_column(contractions)
+    if isinstance(contractions, Column):
+        m, plain = contractions, None
+    else:
+        m = contraction_map_column(contractions)
+        plain = sorted(f for f in contractions if "'" not in f)
     pieces = text_pieces(c)
-    replaced = F.transform(
-        pieces, lambda p: F.coalesce(F.try_element_at(m, F.replace(p, F.lit("’"), F.lit("'"))), p)
-    )
+
+    def lookup(p):
+        straight = F.replace(p, F.lit("’"), F.lit("'"))
+        found = F.try_element_at(m, straight)
+        if plain is None:
+            return F.coalesce(found, p)
+        has_apostrophe = F.contains(p, F.lit("'")) | F.contains(p, F.lit("’"))
+        candidate = has_apostrophe | (F.array_contains(F.array(*[F.lit(f) for f in plain]), p) if plain else F.lit(False))
+        return F.when(candidate, F.coalesce(found, p)).otherwise(p)
+
+    replaced = F.transform(pieces, lookup)
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(replaced, ""))
 
 
