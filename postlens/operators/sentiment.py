@@ -62,11 +62,8 @@ def sentiment_tokens(text: Column) -> Column:
     """Whitespace tokens with edge punctuation stripped (unless under three characters would
     remain), one-character tokens dropped."""
     parts = F.filter(F.split(text, f"[{WS}]+"), lambda t: t != "")
-    stripped = F.transform(
-        parts,
-        lambda t: F.when(F.char_length(F.regexp_replace(t, _EDGE_PUNCT, "")) <= 2, t)
-        .otherwise(F.regexp_replace(t, _EDGE_PUNCT, "")),
-    )
+    pairs = F.transform(parts, lambda t: F.struct(t.alias("o"), F.regexp_replace(t, _EDGE_PUNCT, "").alias("s")))
+    stripped = F.transform(pairs, lambda x: F.when(F.char_length(x["s"]) <= 2, x["o"]).otherwise(x["s"]))
     return F.filter(stripped, lambda t: F.char_length(t) > 1)
 
 
