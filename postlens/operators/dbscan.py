@@ -68,24 +68,26 @@ def neighbour_pairs(points: DataFrame, projection: Projection, eps: float, col:
     return cand.where(sq_distance(F.col("fa"), F.col("fb")) <= eps * eps).select("a", "b", "wa", "wb")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(node, label)``: label = least node id of its component (nodes ``node``, edges ``a, b``)."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, label)``: label = least node id of its component (nodes ``node``, edges ``a, b``).
+
+    Rounds go on until no label changes; each one also adopts the label of the node that a label
+    names, so long chains shorten by half.
+    """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("m"))
-        step = labels.join(nbr.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label"))
-        # pointer jumping: adopt the label of the node named by the label
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    labels = nodes.select("node", F.col("node").alias("label"))
+    changed = True
+    while changed:
+        nearest = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("m"))
+        step = labels.join(nearest.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label"))
+        named = step.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        moved = step.join(named, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("next", "label")).alias("label")).checkpoint()
+        changed = not moved.where(F.col("label") != F.col("old")).isEmpty()
+        labels = moved.select("node", "label")
     both.unpersist()
     return labels
 
