@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import add_columns
-from postlens.llm.tokens import shared_encoder
+from postlens.llm.tokens import shared_encoder, text_slices
 from postlens.session import fresh_output_dir, ship_package
 
 ID_BYTES = 4
@@ -120,10 +120,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
         encoder, part = shared_encoder(definition.value), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
-            for few in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            for few in text_slices(batch, 1):
                 rows, owners = [], []
-                for owner, value in enumerate(few.column(1).to_pylist()):
-                    ids = encoder.encode(value or "") + end
+                for owner, encoded in enumerate(encoder.encode_batch(few.column(1))):
+                    ids = encoded.astype("<u4").tobytes() + end
                     total = len(ids) // ID_BYTES
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm import files
-from postlens.llm.tokens import TextEncoder, shared_encoder
+from postlens.llm.tokens import TextEncoder, shared_encoder, text_slices
 from postlens.session import fresh_output_dir, ship_package
 from postlens.sources.store import write_and_read
 
@@ -41,8 +41,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, text: str = "text", width:
     """
     short = docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= max_text_bytes)
     encoder = TextEncoder(tokenizer)
-    arrays = [np.frombuffer(encoder.encode(row["text"]), "<u4").astype(f"<u{width}").tobytes()
-              for row in short.orderBy(F.xxhash64("text")).limit(max_texts).collect()]
+    chosen = [row["text"] for row in short.orderBy(F.xxhash64("text")).limit(max_texts).collect()]
+    arrays = [ids.astype(f"<u{width}").tobytes() for ids in encoder.encode_batch(pa.array(chosen, pa.string()))]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
     except zstandard.ZstdError:
@@ -82,12 +82,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
                 file, out = files.create(folder, f"part-{part:06d}.tokens")
                 out.write(MAGIC + bytes([width]) + bytes.fromhex(name))
             keys.append(batch.column(0))
-            for value in batch.column(1):
-                ids = np.append(np.frombuffer(encoder.encode(value.as_py() or ""), "<u4"), end_id).astype(f"<u{width}")
-                frame = compressor.compress(ids.tobytes())
-                out.write(frame)
-                sizes.append(len(frame))
-                counts.append(len(ids))
+            for few in text_slices(batch, 1):
+                for encoded in encoder.encode_batch(few.column(1)):
+                    ids = np.append(encoded, np.uint32(end_id)).astype(f"<u{width}")
+                    frame = compressor.compress(ids.tobytes())
+                    out.write(frame)
+                    sizes.append(len(frame))
+                    counts.append(len(ids))
         if out is None:
             return
         index_at = out.tell()
