@@ -40,6 +40,8 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 #: Elements that an unclosed one inside them can't outlast.
 HOLDERS = frozenset("article aside body div footer form header main nav ol section table td ul".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that are nested deeper count as part of the one around them.
+MAX_DEPTH = 200
 
 #: Element names and words of class, id and role that mark parts with another purpose than the article.
 OTHER_PARTS = frozenset(
@@ -108,7 +110,7 @@ def page_blocks(page: str) -> Iterator[Block]:
                     break
                 if open_[i][0] in HOLDERS and name not in HOLDERS:
                     break
-        elif name not in EMPTY:
+        elif name not in EMPTY and len(open_) < MAX_DEPTH:
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i][0] in SELF_ENDING.get(name, ()):
                     del open_[i:]
@@ -146,6 +148,12 @@ def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
     shared = 0
     while all(len(h) > shared and h[shared] == inside[0][shared] for h in inside):
         shared += 1
+    # Short paragraphs, each in an element of its own, belong to the element around them all.
+    size = sum(len(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:shared] == inside[0][:shared])
+    for depth in range(shared - 1, 0, -1):
+        around = sum(len(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:depth] == inside[0][:depth])
+        if around >= 2 * size:
+            shared, size = depth, around
     article = inside[0][:shared]
     return "\n".join(" ".join(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:shared] == article)
 

@@ -37,7 +37,7 @@ class TextEncoder:
     batch once, with the ids of recent pieces at hand. All other texts go to the library whole.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 300_000):
         parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
@@ -124,7 +124,7 @@ def shared_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 10 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of at most ``max_bytes`` of text, or one text if it is longer."""
     size = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0

@@ -93,7 +93,7 @@ def fit_weights(x: np.ndarray, y: np.ndarray, changes: np.ndarray, pairing: floa
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           identity_terms=IDENTITY_TERMS, max_rows: int = 10_000, max_features: int = 400, min_rows: int = 4,
-          pairing: float = 10.0, ridge: float = 0.1) -> ToxicityModel:
+          pairing: float = 10.0, ridge: float = 0.03) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` marks with 0 or 1.
 
     At most ``max_rows`` labelled rows are used, chosen by a hash of their key. Rows without a key
