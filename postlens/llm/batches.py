@@ -1,4 +1,4 @@
-"""Adding columns that are computed on executors from Arrow batches."""
+"""Columns computed on executors from Arrow batches, and samples of a bounded size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.session import ship_package
@@ -31,3 +32,9 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array
 def as_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The UTF-8 bytes of a string column; null is the empty text."""
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` by a hash of ``key``, the same ones each time; all rows if there are fewer."""
+    total, steps = df.count(), 1 << 40
+    return df if total <= rows else df.where(F.pmod(F.xxhash64(key), F.lit(steps)) < steps * rows // total)

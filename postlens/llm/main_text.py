@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import add_columns
+from postlens.llm.batches import add_columns, hashed_sample
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -158,15 +158,15 @@ def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
     return "\n".join(" ".join(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:shared] == article)
 
 
-def learn_weights(pages: DataFrame, page: str = "html", max_pages: int = 2_000, min_words: int = 200) -> PageWeights:
-    """Weights from at most ``max_pages`` pages that mark their article with an element of that name.
+def learn_weights(pages: DataFrame, key: str = "page_id", page: str = "html", max_pages: int = 2_000, min_words: int = 200) -> PageWeights:
+    """Weights from about ``max_pages`` pages that mark their article with an element of that name.
 
     A word (or tag) weighs the logarithm of how much more common it is inside articles than outside. Names
     that hold at least ``min_words`` words, almost none of them in articles, join the parts to leave out.
     Without such pages the default weights hold.
     """
-    marked = pages.where(F.col(page).rlike("(?i)<(article|main)[ >]")).select(F.col(page).alias("page"))
-    chosen = marked.orderBy(F.xxhash64("page")).limit(max_pages)
+    marked = pages.where(F.col(page).rlike("(?i)<(article|main)[ >]")).select(F.col(key).alias("key"), F.col(page).alias("page"))
+    chosen = hashed_sample(marked, "key", max_pages)
 
     def count(batch: pa.RecordBatch) -> list[pa.Array]:
         found = []

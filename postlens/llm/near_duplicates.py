@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import add_columns, as_bytes
+from postlens.llm.batches import add_columns, as_bytes, hashed_sample
 from postlens.llm.vantage import VantageTree, linked_groups
 from postlens.operators.dbscan import connected_components
 from postlens.session import fresh_output_dir
@@ -64,7 +64,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, sample_size: int
     spark = prints.sparkSession
     column = prints.columns[0]
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64(column)).limit(sample_size).collect()
+    sample = hashed_sample(prints, column, sample_size).collect()
     known = np.array([row[0] for row in sample], np.int64).view(np.uint64)
     tree = VantageTree(known, max(1, shard_size * len(known) // max(1, total)))
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm import files
+from postlens.llm.batches import hashed_sample
 from postlens.llm.tokens import TextEncoder, shared_encoder, text_slices
 from postlens.session import fresh_output_dir, ship_package
 from postlens.sources.store import write_and_read
@@ -33,15 +34,15 @@ from postlens.sources.store import write_and_read
 MAGIC = b"TOKENS1\n"
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, text: str = "text", width: int = 2, max_texts: int = 1_000,
-                     max_text_bytes: int = 16_384, size: int = 65_536) -> bytes:
-    """A Zstandard dictionary from the id arrays of at most ``max_texts`` texts, chosen by hash.
+def train_dictionary(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", width: int = 2,
+                     max_texts: int = 1_000, max_text_bytes: int = 16_384, size: int = 65_536) -> bytes:
+    """A Zstandard dictionary from the id arrays of about ``max_texts`` texts.
 
     Longer texts gain nothing from a dictionary and aren't used for it. Too few texts give an empty one.
     """
-    short = docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= max_text_bytes)
+    short = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") <= max_text_bytes)
     encoder = TextEncoder(tokenizer)
-    chosen = [row["text"] for row in short.orderBy(F.xxhash64("text")).limit(max_texts).collect()]
+    chosen = [row["text"] for row in hashed_sample(short, "key", max_texts).collect()]
     arrays = [ids.astype(f"<u{width}").tobytes() for ids in encoder.encode_batch(pa.array(chosen, pa.string()))]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
@@ -63,7 +64,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = train_dictionary(docs, tokenizer, text, width)
+    shared = train_dictionary(docs, tokenizer, key, text, width)
     name = sha256(shared).hexdigest()
     system, at = files.locate(folder)
     system.create_dir(at, recursive=True)

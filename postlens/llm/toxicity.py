@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import add_columns
+from postlens.llm.batches import add_columns, hashed_sample
 from postlens.session import fresh_output_dir
 from postlens.sources.store import write_and_read
 
@@ -96,16 +96,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           pairing: float = 10.0, ridge: float = 0.03) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` marks with 0 or 1.
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their key. Rows without a key
+    About ``max_rows`` labelled rows are used, chosen by a hash of their key. Rows without a key
     or label are ignored; a key that is labelled twice counts as toxic if either label says so.
     Features are the ``max_features`` that differ most between the classes, each in ``min_rows``
     texts or more, and all identity terms. Without rows of both classes every score is the smoothed
     share of toxic rows.
     """
     spark = docs.sparkSession
-    chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-              .groupBy(key).agg(F.max(F.col(label).cast("int")).alias("_toxic"))
-              .orderBy(F.xxhash64(key), key).limit(max_rows))
+    marked = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    chosen = hashed_sample(marked.groupBy(key).agg(F.max(F.col(label).cast("int")).alias("_toxic")), key, max_rows)
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         present, changed = [], []
@@ -117,7 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return [pa.array(present, pa.list_(pa.string())),
                 pa.array(changed, pa.list_(pa.list_(pa.list_(pa.string()))))]
 
-    # The sample has max_rows rows at most, whatever the size of the corpus.
+    # The sample has about max_rows rows, whatever the size of the corpus.
     sample = add_columns(docs.select(key, text).join(F.broadcast(chosen), key), describe,
                          "_present array<string>, _changed array<array<array<string>>>")
     sample = write_and_read(spark, sample.select("_toxic", "_present", "_changed"),
