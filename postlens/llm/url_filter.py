@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.session import fresh_output_dir
+from postlens.sources.store import write_and_read
+
 LOCATION = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -80,6 +83,8 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", d
     counts = (outcomes.where(F.col(bad).isNotNull() & F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
               .agg(F.sum(F.col(bad).cast("long")).alias("bad"), F.count("*").alias("n"))
               .withColumns({"suffix": url_suffix(F.col("host")), "domain": registered_domain(F.col("host"))}))
+    # Every level reads the counts again; stored, they are made from the pages once.
+    counts = write_and_read(outcomes.sparkSession, counts, fresh_output_dir(outcomes.sparkSession, "host-outcomes"))
     total_bad, total = counts.agg(F.sum("bad"), F.sum("n")).first()
     overall = ((total_bad or 0) + 0.5) / ((total or 0) + 1)
     counts = counts.withColumn("p0", F.lit(overall))
