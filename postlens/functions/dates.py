@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A leading yyyy-MM-dd followed by the end, a space or 'T'.
-DAY_PREFIX = r"^(\d{4}-\d{2}-\d{2})(?:$|[ T])"
+DAY_PREFIX = r"^(\d{4}-\d{2}-\d{2})(?:\z|[ T])"
 
 
 def to_day(c) -> Column:

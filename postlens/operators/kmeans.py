@@ -1,23 +1,28 @@
-"""k-means on feature arrays with MLlib, plus assignment to frozen centres."""
+"""k-means on feature arrays, plus assignment to frozen centres."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from postlens.operators.blas import single_threaded
 from postlens.operators.labels import literal_vectors, small_renumber, sq_distance
+from postlens.session import ship_package
 
 
 @dataclass
 class KMeansFit:
-    centers: np.ndarray          # (k, d) in original MLlib order
+    centers: np.ndarray          # (k, d) in the order of the start
     assigned: DataFrame          # key, features, cluster (renumbered by least key)
-    order: dict                  # MLlib index -> renumbered cluster
+    order: dict                  # index of a centre -> renumbered cluster
 
     def centers_by_cluster(self) -> dict[int, np.ndarray]:
         return {new: self.centers[old] for old, new in self.order.items()}
@@ -31,20 +36,57 @@ def nearest_center(features: Column, centers: np.ndarray) -> tuple[Column, Colum
     return (F.array_position(dists, best) - 1).cast("int"), best
 
 
+def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((centers * centers).sum(axis=1) - 2.0 * (x @ centers.T)).argmin(axis=1)
+
+
+def _move_centers(rows: DataFrame, col: str, centers: np.ndarray) -> np.ndarray:
+    """Each centre's mean of the rows nearest to it; a centre without rows stays."""
+    def add_up(batches):
+        single_threaded()
+        sums = np.zeros((len(centers), centers.shape[1] + 1))
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf[col].to_numpy())
+                member = np.eye(len(centers))[_nearest(x, centers)]
+                sums += member.T @ np.column_stack([x, np.ones(len(x))])
+        yield pd.DataFrame({"cluster": range(len(centers)), "sums": list(sums)})
+
+    parts = rows.select(col).mapInPandas(add_up, "cluster int, sums array<double>")
+    moved = centers.copy()
+    for row in parts.groupBy("cluster").agg(Summarizer.sum(array_to_vector(F.col("sums"))).alias("s")).collect():
+        total = row["s"].toArray()
+        if total[-1]:
+            moved[row["cluster"]] = total[:-1] / total[-1]
+    return moved
+
+
 def fit_kmeans(features: DataFrame, key: str = "tweet_id", k: int = 3, max_iter: int = 10,
                seed: int | None = 1, tol: float = 1e-4, col: str = "features") -> KMeansFit:
-    """Lloyd's k-means with a random start drawn from the rows (MLlib), Euclidean distance.
+    """Lloyd's k-means with Euclidean distance, started from distinct rows.
 
-    Clusters are renumbered 0, 1, ... by their least key. Only the k centres reach the driver.
+    The start is chosen by a seeded hash of the vectors, so labels don't depend on how the rows are
+    partitioned; without a seed it differs each time. Clusters are renumbered 0, 1, ... by their least
+    key. Only the k centres reach the driver.
     """
-    vec = features.select(key, col, array_to_vector(F.col(col)).alias("_v"))
-    km = KMeans(k=k, maxIter=max_iter, initMode="random", tol=tol, featuresCol="_v", predictionCol="cluster")
-    if seed is not None:
-        km = km.setSeed(seed)
-    model = km.fit(vec)
-    centers = np.array([c for c in model.clusterCenters()])
-    labelled = model.transform(vec).select(key, col, F.col("cluster").cast("int").alias("cluster"))
-    renumbered, mapping = small_renumber(labelled, key, "cluster")
+    ship_package(features.sparkSession)
+    rows = features.select(key, col).persist(StorageLevel.MEMORY_AND_DISK)
+    salt = F.lit(int(np.random.default_rng(seed).integers(1 << 62)))
+    start = rows.select(col).distinct().orderBy(F.xxhash64(salt, F.col(col)), col).limit(k).collect()
+    centers = np.array([row[0] for row in start], float)
+    for _ in range(max_iter if len(centers) else 0):
+        before, centers = centers, _move_centers(rows, col, centers)
+        if ((centers - before) ** 2).sum(axis=1).max() <= tol * tol:
+            break
+
+    def assign(batches):
+        single_threaded()
+        for pdf in batches:
+            if len(pdf):
+                yield pdf.assign(cluster=_nearest(np.stack(pdf[col].to_numpy()), centers).astype("int32"))
+
+    schema = StructType([*rows.schema.fields, StructField("cluster", IntegerType())])
+    renumbered, mapping = small_renumber(rows.mapInPandas(assign, schema), key, "cluster")
     return KMeansFit(centers, renumbered, mapping)
 
 

@@ -21,8 +21,8 @@ def literal_vectors(vectors) -> Column:
 def dense_index(df: DataFrame, order: str, out: str = "index", partitions: int | None = None) -> DataFrame:
     """Adds ``out`` = 0-based position of each row in ``order`` (unique values expected).
 
-    Scales past one task: rows are range-partitioned and numbered within partitions, and only
-    the per-partition counts come to the driver to form offsets.
+    Scales past one task: rows are range-partitioned and numbered within partitions, and the
+    partitions' counts give the offsets.
     """
     from postlens.session import ensure_checkpoint_dir
 
@@ -31,16 +31,13 @@ def dense_index(df: DataFrame, order: str, out: str = "index", partitions: int |
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds are sampled, so the partitioning is stored once and both passes read it.
     ranged = df.repartitionByRange(n_parts, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, acc = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = acc
-        acc += counts[pid]
-    offset_col = F.lit(0)
-    for pid in sorted(offsets):
-        offset_col = F.when(F.col("_pid") == pid, F.lit(offsets[pid])).otherwise(offset_col)
+    # One row for each partition.
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.coalesce(before, F.lit(0)).alias("_before"))
     w = Window.partitionBy("_pid").orderBy(order)
-    return ranged.withColumn(out, (offset_col + F.row_number().over(w) - 1).cast("int")).drop("_pid")
+    numbered = ranged.withColumn("_at", F.row_number().over(w)).join(F.broadcast(offsets), "_pid")
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_at") - 1).cast("int").alias(out))
 
 
 def renumber(labels: DataFrame, key: str = "tweet_id", label: str = "cluster", noise: int | None = NOISE) -> DataFrame:

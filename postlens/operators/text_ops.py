@@ -10,33 +10,24 @@ from postlens.functions import text as T
 from postlens.sources.wordlists import contraction_dict
 
 
-def expand_with_table(df: DataFrame, key: str, text: str, contractions: DataFrame, out: str) -> DataFrame:
+def expand_with_table(df: DataFrame, text: str, contractions: DataFrame, out: str) -> DataFrame:
     """Contraction expansion through a join, for dictionaries too large to ship as a literal.
 
-    Pieces are exploded with their positions, joined to the dictionary and put back together per
-    key. ``df`` must hold one row per key.
+    Pieces are exploded with their positions, joined to the dictionary and put back together for
+    each distinct text, so keys may repeat.
     """
-    pieces = df.select(
-        F.col(key).alias("_k"),
-        F.col(text).isNull().alias("_null"),
-        F.posexplode_outer(T.text_pieces(F.col(text))).alias("_pos", "_piece"),
-    )
+    texts = df.select(F.col(text).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    pieces = texts.select("_k", F.posexplode_outer(T.text_pieces(F.col("_k"))).alias("_pos", "_piece"))
     joined = pieces.join(
         contractions.select(F.col("form").alias("_form"), F.col("expansion").alias("_exp")),
         F.replace(F.col("_piece"), F.lit("’"), F.lit("'")) == F.col("_form"),
         "left",
     )
     rebuilt = joined.groupBy("_k").agg(
-        F.max("_null").alias("_null"),
         F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(),
-                                           F.struct("_pos", F.coalesce("_exp", "_piece").alias("_s"))))).alias("_parts"),
-    )
-    expanded = rebuilt.select(
-        F.col("_k").alias(key),
-        F.when(F.col("_null"), F.lit(None).cast("string"))
-        .otherwise(F.array_join(F.transform("_parts", lambda x: x["_s"]), "")).alias(out),
-    )
-    return df.join(expanded, key, "left")
+                                           F.struct("_pos", F.coalesce("_exp", "_piece").alias("_s"))))).alias("_parts"))
+    expanded = rebuilt.select("_k", F.array_join(F.transform("_parts", lambda x: x["_s"]), "").alias(out))
+    return df.join(expanded, F.col(text) == F.col("_k"), "left").drop("_k")
 
 
 class Cleaner:
@@ -55,7 +46,7 @@ class Cleaner:
         if self.pairs is not None:
             return df.withColumn(out, T.expand_contractions(F.lower(F.col(text)), self.pairs))
         lowered = df.withColumn("_lower", F.lower(F.col(text)))
-        return expand_with_table(lowered, key, "_lower", self.table, out).drop("_lower")
+        return expand_with_table(lowered, "_lower", self.table, out).drop("_lower")
 
     def clean(self, df: DataFrame, key: str, text: str = "tweet", out: str = "tweet_clean") -> DataFrame:
         if self.pairs is not None:
