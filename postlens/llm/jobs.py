@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import (chat_format, contamination, main_text, near_duplicates, packing, quality, token_files,
                           toxicity, url_filter, web_archive)
+from postlens.llm.columns import once
 from postlens.llm.tokens import read_tokenizer
 from postlens.session import fresh_output_dir
 from postlens.sources.store import write_and_read
@@ -52,9 +53,8 @@ URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """``(host, bad)`` for every page: bad if its visible text fails the base rules or is a tenth symbols."""
     visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    measured = quality.measure(pages.select(url_filter.url_host(F.col("url")).alias("host"), visible.alias("text")))
-    symbols = 10 * F.col("measures.n_symbols") > F.col("measures.word_chars")
-    return measured.select("host", (quality.base_failed() | symbols).alias("bad"))
+    bad = once(quality.text_measures(visible), lambda m: quality.base_failed(m) | (10 * m["n_symbols"] > m["word_chars"]))
+    return pages.select(url_filter.url_host(F.col("url")).alias("host"), bad.alias("bad"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

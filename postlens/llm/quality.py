@@ -52,14 +52,17 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(words) > window, once(hashes, count)).otherwise(0)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct ``measures`` of counts over each whole text; null has no words.
+def text_measures(text: Column) -> Column:
+    """A struct of counts over a whole text; null has no words.
 
     ``n_words`` words between blanks, ``word_chars`` their characters, ``n_symbols`` of ``#*$%&|<>``,
     ``n_lines`` lines with a word, ``n_dup_lines`` of them equal to an earlier one,
     ``n_repeat_words`` words in windows of eight that occur twice or more, ``n_capitals``.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
+    return once(F.coalesce(text, F.lit("")), _text_measures)
+
+
+def _text_measures(value: Column) -> Column:
     words = F.filter(F.split(value, f"[{BLANK}]+"), lambda word: word != "")
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(f"[^{BLANK}]"))
     of_words = once(words, lambda w: F.struct(
@@ -68,17 +71,20 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")))
     symbols = F.length(F.regexp_replace(value, r"[^#*$%&|<>]+", ""))
     capitals = F.length(F.regexp_replace(value, r"\P{Lu}+", ""))
-    both = once(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda m: F.struct(
+    return once(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda m: F.struct(
         m["words"]["n"].cast("long").alias("n_words"), m["words"]["chars"].cast("long").alias("word_chars"),
         symbols.cast("long").alias("n_symbols"), m["lines"]["n"].cast("long").alias("n_lines"),
         m["lines"]["repeated"].cast("long").alias("n_dup_lines"),
         m["words"]["repeated"].cast("long").alias("n_repeat_words"), capitals.cast("long").alias("n_capitals")))
-    return docs.withColumn("measures", both)
 
 
-def base_failed(measures: str = "measures", min_words: int = 20, max_repeat_percent: int = 30) -> Column:
-    """True for texts that are too short or repeat themselves too much in any language."""
-    m = F.col(measures)
+def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``measures``, the :func:`text_measures` of every row."""
+    return docs.withColumn("measures", text_measures(F.col(text)))
+
+
+def base_failed(m: Column, min_words: int = 20, max_repeat_percent: int = 30) -> Column:
+    """True for measures of texts that are too short or repeat themselves too much in any language."""
     return (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
 
 
@@ -102,7 +108,7 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_
     language of fewer those of all documents. Null is a language or source like any other.
     """
     values = _values(F.col("measures"))
-    good = measured.where(~base_failed()).select(
+    good = measured.where(~base_failed(F.col("measures"))).select(
         F.col(lang).alias("lang"), F.col(source).alias("source"), *[v.cast("double").alias(k) for k, v in values.items()])
     groups = good.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in values])
@@ -150,6 +156,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     for rule, value in _values(F.col("measures")).items():
         within = within & F.coalesce(value.between(F.col(f"f.fences.{rule}.low"), F.col(f"f.fences.{rule}.high")),
                                      F.lit(True))
+    failed = base_failed(F.col("measures"))
     same = F.col(f"d.{lang}").eqNullSafe(F.col("f.lang")) & F.col(f"d.{source}").eqNullSafe(F.col("f.source"))
     return measured.alias("d").join(limits, same, "left").select(
-        "d.*", base_failed().alias("base_failed"), (~base_failed() & within).alias("kept"))
+        "d.*", failed.alias("base_failed"), (~failed & within).alias("kept"))

@@ -80,8 +80,10 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", d
     ``bad_share`` is the posterior mean, ``bad_share_low`` lies ``deviations`` standard deviations below.
     Rows without an outcome are ignored.
     """
-    counts = (outcomes.where(F.col(bad).isNotNull() & F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
-              .agg(F.sum(F.col(bad).cast("long")).alias("bad"), F.count("*").alias("n"))
+    # Counting leaves out null outcomes; a filter on them would work out every outcome twice.
+    counts = (outcomes.groupBy(F.col(host).alias("host"))
+              .agg(F.sum(F.col(bad).cast("long")).alias("bad"), F.count(bad).alias("n"))
+              .where((F.col("n") > 0) & F.col("host").isNotNull())
               .withColumns({"suffix": url_suffix(F.col("host")), "domain": registered_domain(F.col("host"))}))
     # Every level reads the counts again; stored, they are made from the pages once.
     counts = write_and_read(outcomes.sparkSession, counts, fresh_output_dir(outcomes.sparkSession, "host-outcomes"))
