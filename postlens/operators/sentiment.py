@@ -13,7 +13,8 @@ The rules, per token i of a post:
 * each of the three preceding tokens that is not itself a lexicon word may modify the valence:
   a booster/dampener adds its scalar (signed like the valence, scaled 1, 0.95, 0.9 by distance);
   a negation (or a word containing ``n't``) multiplies by ``NEGATION_SCALAR``; ``never so`` /
-  ``never this`` amplify instead; at distance three, idioms may override the valence;
+  ``never this`` amplify instead; at distance three, idioms may override the valence, and a phrase
+  such as ``kind of`` before the word lowers it;
 * ``least`` before a word negates it unless preceded by ``at`` or ``very``;
 * words before the first ``but`` weigh 0.5, words after it 1.5;
 * the sum s is widened by exclamation and question marks, and
@@ -54,6 +55,10 @@ SPECIAL_IDIOMS = {
     "hand to mouth": -2.0,
 }
 
+# Phrases of two words that lower the valence of what follows them, and by how much.
+DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
+PHRASE_DECREMENT = 0.293
+
 _PUNCT = "".join(f"\\x{{{ord(c):X}}}" for c in string.punctuation)
 _EDGE_PUNCT = f"^[{_PUNCT}]+|[{_PUNCT}]+$"
 
@@ -125,7 +130,9 @@ def _idiom_check(v: Column, cur: Column, p1: Column, p2: Column, p3: Column, n1:
     before = F.coalesce(look(p1, cur), look(p2, p1, cur), look(p2, p1), look(p3, p2, p1), look(p3, p2))
     zero_one = F.when(n1.isNotNull(), look(cur, n1))
     zero_one_two = F.when(n2.isNotNull(), look(cur, n1, n2))
-    return F.coalesce(zero_one_two, zero_one, before, v)
+    dampened = F.coalesce(F.concat_ws(" ", p2["l"], p1["l"]).isin(*DAMPENING_PHRASES)
+                          | F.concat_ws(" ", p3["l"], p2["l"]).isin(*DAMPENING_PHRASES), F.lit(False))
+    return F.coalesce(zero_one_two, zero_one, before, v) - F.when(dampened, PHRASE_DECREMENT).otherwise(0.0)
 
 
 def _least_check(v: Column, p1: Column, p2: Column) -> Column:

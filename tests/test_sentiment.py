@@ -7,7 +7,7 @@ CASES = [
     (None, 0.0), ("", 0.0), ("table", 0.0), ("good", 0.4588), ("bad", -0.5423), ("good good", 0.7184),
     ("not good", -0.357), ("very good", 0.5095), ("good but bad", -0.5789), ("GOOD day", 0.5766),
     ("good!!", 0.555), ("kind of good", 0.4588), ("never so good", 0.6124), ("at least good", 0.4588),
-    ("least good", -0.357), ("isn't good", -0.357), ("good??", 0.5204),
+    ("it is kind of good", 0.4033), ("least good", -0.357), ("isn't good", -0.357), ("good??", 0.5204),
 ]
 
 

@@ -73,6 +73,8 @@ def _score(text, lex, boost, neg):
                         v = IDIOMS[f"{low[i]} {low[i+1]}"]
                     if len(low) - 1 > i + 1 and f"{low[i]} {low[i+1]} {low[i+2]}" in IDIOMS:
                         v = IDIOMS[f"{low[i]} {low[i+1]} {low[i+2]}"]
+                    if {f"{low[i-3]} {low[i-2]}", f"{low[i-2]} {low[i-1]}"} & {"just enough", "kind of", "sort of"}:
+                        v -= 0.293
         if i > 1 and low[i - 1] not in lex and low[i - 1] == "least":
             if low[i - 2] not in ("at", "very"):
                 v *= -0.74
@@ -93,9 +95,6 @@ def _score(text, lex, boost, neg):
     return round(max(-1.0, min(1.0, s / math.sqrt(s * s + 15))), 4)
 
 
-
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_raw_scores_match_direct_rules(spark, data_root, folder):
     sf001 = f"{data_root}/{folder}"
