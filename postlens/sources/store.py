@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -52,7 +53,8 @@ def write_batch(df: DataFrame, store: str, table: str, batch_id: str) -> None:
 def commit_batch(spark: SparkSession, store: str, batch_id: str, items: DataFrame) -> None:
     """Record ``items`` (one string column) as processed by ``batch_id``."""
     rows = items.select(F.lit(batch_id).alias("batch_id"), F.col(items.columns[0]).cast("string").alias("item"))
-    rows.write.mode("append").parquet(f"{store}/{LEDGER}")
+    # One file, so that a batch is committed as a whole or not at all.
+    rows.coalesce(1).write.mode("append").parquet(f"{store}/{LEDGER}")
 
 
 def read_committed(spark: SparkSession, store: str, table: str, schema: str | None = None) -> DataFrame:
@@ -67,29 +69,49 @@ def read_committed(spark: SparkSession, store: str, table: str, schema: str | No
     return data.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
 
 
-def upsert_snapshot(spark: SparkSession, store: str, updates: DataFrame, key: str, order: list,
-                    batch_id: str) -> None:
+#: Keys are ids ordered by time; so many low bits of them, about 25 days, share one part of a keyed table.
+PART_BITS = 53
+
+
+def _current_parts(spark: SparkSession, store: str) -> dict[int, str]:
+    """The folder that holds each part of the keyed table at ``store``; there are 2,048 parts at most."""
+    latest = read_ledger(spark, store).groupBy("item").agg(F.max("batch_id").alias("batch_id"))
+    return {int(r["item"]): f"{store}/rows/{r['batch_id']}/part={r['item']}" for r in latest.collect()}
+
+
+def upsert_rows(spark: SparkSession, store: str, updates: DataFrame, key: str, order: list, batch_id: str) -> None:
     """Merge ``updates`` into the keyed table at ``store``: per key the row first in ``order`` wins.
 
-    Each merge writes a new snapshot ``<store>/snapshot/<batch_id>`` and then commits it; a batch
-    already committed is skipped, so replays after a restart change nothing.
+    Only parts that hold an updated key are written anew, and they count once the batch is committed.
+    A batch already committed is skipped, so replays after a restart change nothing. Later batches need
+    greater names.
     """
-    from pyspark.sql import Window
-
-    ledger = read_ledger(spark, store)
-    done = [r["batch_id"] for r in ledger.select("batch_id").collect()]
-    if batch_id in done:
+    if not read_ledger(spark, store).where(F.col("batch_id") == batch_id).isEmpty():
         return
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    part = F.shiftright(F.col(key), PART_BITS)
+    touched = updates.select(part.cast("string").alias("item")).distinct().persist()
+    current = _current_parts(spark, store)
+    stored = [current[int(r["item"])] for r in touched.collect() if int(r["item"]) in current]
     rows = updates
-    if done:
-        rows = read_snapshot(spark, store).select(*updates.columns).unionByName(updates)
-    w = Window.partitionBy(key).orderBy(*order)
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    latest.write.mode("overwrite").parquet(f"{store}/snapshot/{batch_id}")
-    commit_batch(spark, store, batch_id, spark.createDataFrame([(batch_id,)], "item string"))
-
-
-def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed snapshot written by :func:`upsert_snapshot`."""
-    items = sorted(r["item"] for r in read_ledger(spark, store).collect())
-    return spark.read.parquet(f"{store}/snapshot/{items[-1]}")
+    if stored:
+        rows = spark.read.parquet(*stored).select(*updates.columns).unionByName(updates)
+    first = Window.partitionBy(key).orderBy(*order)
+    latest = rows.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+    (latest.withColumn("part", part).hint("rebalance", "part")
+     .write.mode("overwrite").partitionBy("part").parquet(f"{store}/rows/{batch_id}"))
+    commit_batch(spark, store, batch_id, touched)
+    updates.unpersist()
+    touched.unpersist()
+
+
+def read_rows(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The keyed table that :func:`upsert_rows` keeps at ``store``; empty before the first batch."""
+    folders = _current_parts(spark, store).values()
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def next_batch(spark: SparkSession, store: str) -> str:
+    """A name for the batch after those committed at ``store``."""
+    last = read_ledger(spark, store).agg(F.max("batch_id")).first()[0]
+    return f"{int(last or 0) + 1:012d}"

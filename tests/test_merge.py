@@ -5,6 +5,7 @@ import pandas as pd
 
 from postlens.plans import cluster_jobs, ingest_jobs
 from postlens.session import fresh_output_dir
+from postlens.sources.store import read_ledger
 
 
 def test_current_tweets_matches_brute_force(spark, sf001):
@@ -28,14 +29,18 @@ def test_current_tweets_matches_brute_force(spark, sf001):
     assert (g.deliveries == counts.reindex(g.index)).all()
 
 
-def test_merge_is_idempotent(spark, sf001):
+def test_later_runs_take_in_what_is_new(spark, sf001):
     store = fresh_output_dir(spark, "merge-test")
-    tweets = spark.read.parquet(f"{sf001}/tweets.parquet")
-    records = ingest_jobs.ingest_csv_exports(spark, sf001)
-    cands = ingest_jobs._candidates(tweets, records)
-    first = ingest_jobs.merge_current(spark, store, cands, "b1").collect()
-    again = ingest_jobs.merge_current(spark, store, cands, "b1").collect()
-    assert sorted(first) == sorted(again)
+    tweets = spark.read.parquet(f"{sf001}/tweets.parquet").persist()
+    records = ingest_jobs.ingest_csv_exports(spark, sf001).persist()
+    early = ingest_jobs._candidates(tweets.where("tweet_id % 2 = 0 OR retweets < 3"), records.where("line_no % 3 = 0"))
+    whole = ingest_jobs._candidates(tweets, records)
+    ingest_jobs.merge_current(spark, store, early)
+    merged = sorted(ingest_jobs.merge_current(spark, store, whole).collect())
+    batches = read_ledger(spark, store).count()
+    assert merged == sorted(ingest_jobs.merge_current(spark, fresh_output_dir(spark, "merge-test"), whole).collect())
+    assert merged == sorted(ingest_jobs.merge_current(spark, store, whole).collect())
+    assert read_ledger(spark, store).count() == batches
 
 
 def test_kmeans_assigns_nearest_centre(spark, sf001):
