@@ -4,8 +4,10 @@
    otherwise produce quadratically many zero-distance pairs).
 2. Candidate neighbours come from a grid of cell width ``eps`` over a few orthonormal
    directions (principal axes): a projection never lengthens a distance, so two points within
-   ``eps`` always lie in the same or adjacent cells. Each point probes the neighbouring cells
-   through an equi-join; a norm band and then the full distance filter the candidates.
+   ``eps`` always lie in the same or adjacent cells. Coordinates that are multiples of a step
+   greater than ``eps`` must even be equal, which prunes weighted counts far better than the grid.
+   Each point probes the neighbouring cells through an equi-join; a lower bound and then the full
+   distance filter the candidates.
 3. A point is core when its own weight plus its neighbours' weights reach ``min_samples``.
    Clusters are the connected components of core points (min-label propagation with pointer
    jumping, lineage cut by checkpoints); a non-core point within ``eps`` of a core point joins
@@ -18,6 +20,7 @@ splits skewed join partitions.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -37,17 +40,23 @@ def collapse_identical(features: DataFrame, key: str = "tweet_id", col: str = "f
 
 
 def neighbour_pairs(points: DataFrame, projection: Projection, eps: float, col: str = "features",
-                    grid_dims: int = 3) -> DataFrame:
+                    grid_dims: int = 3, steps: Sequence[float] = ()) -> DataFrame:
     """``(a, b, wa, wb)`` for all pairs of distinct points with distance <= eps (a < b).
 
+    ``steps`` gives for each coordinate the least difference between unequal values, as the IDF of a
+    weighted count does. Points within eps are equal wherever the step is greater than eps, so only such
+    points are compared, and one grid direction is enough.
+
     The first ``grid_dims`` projected coordinates define the grid; all projected coordinates
     give a lower bound of the distance (an orthonormal projection never lengthens it), which
     discards most candidates with plain arithmetic before the full distance is computed.
     """
     coords = projection.columns(col)
     names = [f"_c{j}" for j in range(len(coords))]
+    equal = [F.get(F.col(col), i) for i, step in enumerate(steps) if step > eps]
+    grid_dims = 1 if equal else grid_dims
     cells = points.select(
-        "pid", col, "w",
+        "pid", col, "w", F.xxhash64(F.array(*equal)).alias("block") if equal else F.lit(0).alias("block"),
         *[c.alias(nm) for c, nm in zip(coords, names)],
     ).select(
         "*",
@@ -56,15 +65,15 @@ def neighbour_pairs(points: DataFrame, projection: Projection, eps: float, col:
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=min(grid_dims, len(names)))]
     offs = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
     probes = cells.select(
-        F.col("pid").alias("a"), F.col(col).alias("fa"), F.col("w").alias("wa"),
+        F.col("pid").alias("a"), F.col(col).alias("fa"), F.col("w").alias("wa"), "block",
         *[F.col(nm).alias(nm + "a") for nm in names],
         F.explode(F.transform(offs, lambda o: F.zip_with(F.col("cell"), o, lambda c, d: c + d))).alias("cell"),
     )
     targets = cells.select(F.col("pid").alias("b"), F.col(col).alias("fb"), F.col("w").alias("wb"),
-                           *[F.col(nm).alias(nm + "b") for nm in names], "cell")
+                           *[F.col(nm).alias(nm + "b") for nm in names], "block", "cell")
     lower = sum(((F.col(nm + "a") - F.col(nm + "b")) * (F.col(nm + "a") - F.col(nm + "b")) for nm in names),
                 F.lit(0.0))
-    cand = probes.join(targets, "cell").where((F.col("a") < F.col("b")) & (lower <= eps * eps))
+    cand = probes.join(targets, ["block", "cell"]).where((F.col("a") < F.col("b")) & (lower <= eps * eps))
     return cand.where(sq_distance(F.col("fa"), F.col("fb")) <= eps * eps).select("a", "b", "wa", "wb")
 
 
@@ -93,11 +102,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def dbscan(features: DataFrame, projection: Projection, eps: float = 0.5, min_samples: int = 2,
-           key: str = "tweet_id", col: str = "features") -> DataFrame:
-    """``(key, cluster)`` with clusters numbered by least key and -1 for noise."""
+           key: str = "tweet_id", col: str = "features", steps: Sequence[float] = ()) -> DataFrame:
+    """``(key, cluster)`` with clusters numbered by least key and -1 for noise; ``steps`` as in
+    :func:`neighbour_pairs`."""
     points, members = collapse_identical(features, key, col)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = neighbour_pairs(points, projection, eps, col).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = neighbour_pairs(points, projection, eps, col, steps=steps).persist(StorageLevel.MEMORY_AND_DISK)
     nbr_weight = (pairs.select(F.col("a").alias("pid"), F.col("wb").alias("x"))
                   .unionByName(pairs.select(F.col("b").alias("pid"), F.col("wa").alias("x")))
                   .groupBy("pid").agg(F.sum("x").alias("nw")))

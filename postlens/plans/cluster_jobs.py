@@ -62,7 +62,7 @@ MIXTURE_SEED = 42
 DBSCAN_EPS = 0.5
 DBSCAN_MIN_SAMPLES = 2
 EPS_SWEEP = (0.25, 0.5, 1.0, 2.0)
-# Principal axes used by DBSCAN: the first three form the neighbour grid, all eight bound distances.
+# Principal axes used by DBSCAN: the first form the neighbour grid, all eight bound distances.
 DBSCAN_BOUND_DIMS = 8
 
 
@@ -83,7 +83,7 @@ def dbscan_labels(corpus: Corpus, eps: float = DBSCAN_EPS, min_samples: int = DB
     from postlens.operators.dbscan import dbscan as run_dbscan
 
     grid = fit_projection(corpus.features, k=DBSCAN_BOUND_DIMS)
-    return run_dbscan(corpus.features, grid, eps=eps, min_samples=min_samples)
+    return run_dbscan(corpus.features, grid, eps=eps, min_samples=min_samples, steps=corpus.tfidf.idf)
 
 
 def dbscan(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS,
@@ -102,7 +102,8 @@ def dbscan_eps_sweep(spark: SparkSession, data_dir: str, eps_values=EPS_SWEEP) -
 
     rows = []
     for eps in eps_values:
-        labels = run_dbscan(corpus.features, grid, eps=eps, min_samples=DBSCAN_MIN_SAMPLES)
+        labels = run_dbscan(corpus.features, grid, eps=eps, min_samples=DBSCAN_MIN_SAMPLES,
+                            steps=corpus.tfidf.idf)
         sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
         clusters = [r["n"] for r in sizes if r["cluster"] != -1]
         noise = sum(r["n"] for r in sizes if r["cluster"] == -1)

@@ -177,7 +177,39 @@ FROM per_post p LEFT JOIN orphans o ON p.account = o.account
 GROUP BY p.account
 """
 
+TRENDING_TERMS = f"""
+WITH d AS (SELECT tweet_id, {UTC_DAY} AS day, lower(coalesce({CLEAN}, '')) AS doc FROM ({CURRENT_ROWS}) AS cur, {CONTRACTIONS} AS m),
+t AS (SELECT DISTINCT tweet_id, day, unnest(regexp_split_to_array(doc, '[ \\t\\n\\x0B\\f\\r]')) AS term FROM d),
+days AS (SELECT day, count(*) AS n FROM d GROUP BY day),
+before AS (SELECT x.day, x.n, sum(y.n) AS m FROM days x JOIN days y ON y.day BETWEEN x.day - 28 AND x.day - 1 GROUP BY ALL),
+terms AS (SELECT day, term, count(*) AS a FROM t WHERE term <> '' GROUP BY ALL),
+counted AS (SELECT x.day, x.term, x.a, coalesce(sum(y.a), 0) AS b
+         FROM terms x LEFT JOIN terms y ON y.term = x.term AND y.day BETWEEN x.day - 28 AND x.day - 1 GROUP BY ALL),
+risen AS (SELECT *, (a + b) / (n + m) AS e FROM counted JOIN before USING (day) WHERE a * m > b * n),
+scored AS (SELECT *, 2 * (a * ln(a / (n * e)) + CASE WHEN b > 0 THEN b * ln(b / (m * e)) ELSE 0 END) AS surge FROM risen)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY surge DESC, term) AS INTEGER) AS rank, term,
+       a::BIGINT AS posts, b::BIGINT AS earlier_posts, surge
+FROM scored QUALIFY rank <= 10
+"""
+
+# Chains of over a thousand reposts are taken for circles here.
+RETWEET_CASCADES = f"""
+WITH RECURSIVE cur AS ({CURRENT_ROWS}),
+r AS (
+  SELECT tweet_id, retweet_of AS up, 1 AS depth FROM cur WHERE retweet_of IS NOT NULL
+  UNION ALL
+  SELECT r.tweet_id, c.retweet_of, r.depth + 1 FROM r JOIN cur c ON c.tweet_id = r.up
+  WHERE c.retweet_of IS NOT NULL AND r.depth < 1000)
+SELECT r.up AS original_id, any_value(o.account) AS account, count(*)::BIGINT AS reposts,
+       count(DISTINCT p.account)::BIGINT AS outlets, max(r.depth) AS depth,
+       min(p.created_at) AS first_repost_at, max(p.created_at) AS last_repost_at
+FROM r JOIN cur p USING (tweet_id) LEFT JOIN cur o ON o.tweet_id = r.up
+WHERE o.retweet_of IS NULL GROUP BY r.up
+"""
+
 ALL: dict[str, str] = {
+    "trending_terms": TRENDING_TERMS,
+    "retweet_cascades": RETWEET_CASCADES,
     "top_tokens": TOP_TOKENS,
     "tweet_quality_checks": TWEET_QUALITY_CHECKS,
     "expand_contractions": EXPAND_CONTRACTIONS,

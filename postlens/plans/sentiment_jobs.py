@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import to_day
 from postlens.operators.sentiment import score_sentiment, sentiment_tokens
-from postlens.plans.common import cleaned_current, scored_current, sentiment_inputs
+from postlens.plans.common import cleaned_current, cleaner, scored_current, sentiment_inputs
+from postlens.plans.ingest_jobs import current_tweets, not_stored
 from postlens.session import fresh_output_dir
-from postlens.sources.store import write_and_read, write_table
+from postlens.sources.store import next_batch, read_rows, upsert_rows, write_and_read, write_table
 from postlens.sources.tables import utc_day
 from postlens.sources.wordlists import lexicon_table, read_lexicon, read_modifiers, small_enough, validate_lexicon
 
@@ -67,6 +68,34 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+SCORED_SCHEMA = "tweet_id bigint, day date, source string, score double, deliveries bigint"
+
+
+def nightly_sentiment_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Take in what both feeds delivered since the last run and bring the daily series up to date.
+
+    ``store`` keeps the current posts, their scores and the series ``daily``. Only posts with new
+    deliveries are cleaned and scored. Each step compares its input with what is stored, so a run after a
+    stop goes on where the last one ended.
+    """
+    store = store or fresh_output_dir(spark, "nightly")
+    current = current_tweets(spark, data_dir, store)
+    scored = store + "/scored"
+    new = not_stored(current.select("tweet_id", "created_at", "tweet", "source", "deliveries"),
+                     read_rows(spark, scored, SCORED_SCHEMA))
+    new = write_and_read(spark, new, fresh_output_dir(spark, "nightly-new"))
+    if not new.isEmpty():
+        lexicon, modifiers = sentiment_inputs(spark, data_dir)
+        scores = score_sentiment(cleaner(spark, data_dir).clean(new, "tweet_id"), "tweet_id", "tweet_clean", lexicon,
+                                 modifiers, carry=["created_at", "source", "deliveries"])
+        upsert_rows(spark, scored, scores.select("tweet_id", utc_day("created_at").alias("day"), "source", "score", "deliveries"),
+                    "tweet_id", [F.col("deliveries").desc()], next_batch(spark, scored))
+    daily = read_rows(spark, scored, SCORED_SCHEMA).groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("source") == "export").alias("export_posts"),
+        F.avg("score").alias("average_sentiment"))
+    return write_and_read(spark, daily.withColumn("smoothed_sentiment", _smoothed("average_sentiment", "day")), store + "/daily")
+
+
 def account_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean score per outlet with a 50-row trailing mean within each outlet."""
     scored = scored_current(spark, data_dir, ["account", "created_at"])

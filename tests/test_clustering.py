@@ -61,6 +61,21 @@ def test_dbscan_matches_brute_force(spark):
     assert _same_partition(labels, list(_brute_dbscan(x, 0.3, 3)))
 
 
+@pytest.mark.parametrize("eps", [0.5, 1.0, 2.0])
+def test_dbscan_on_weighted_counts(spark, eps):
+    idf = np.array([0.2, 0.7, 1.5, 2.5])
+    x = np.random.default_rng(5).poisson(1.0, (120, 4)) * idf
+    pts = _points(spark, x)
+    got = dbscan(pts, fit_projection(pts, k=3), eps, 3, steps=idf.tolist()).collect()
+    assert [r.cluster for r in sorted(got, key=lambda r: r.tweet_id)] == _by_first(_brute_dbscan(x, eps, 3))
+
+
+def _by_first(labels):
+    """Clusters renumbered in order of their first point."""
+    new = {-1: -1}
+    return [new.setdefault(int(label), len(new) - 1) for label in labels]
+
+
 def test_ward_matches_greedy(spark):
     from postlens.operators.ward import ward
 
