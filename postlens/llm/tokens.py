@@ -58,6 +58,9 @@ class TextEncoder:
         for token in self.added:
             if token in piece:
                 return self.encode(piece).tobytes()
+        # The library may know fewer Unicode characters than the pattern above; it decides on unusual ones.
+        if not piece.isascii() and not piece.isprintable():
+            return self.encode(piece).tobytes()
         return b"".join([self._part(part) for part in SPLIT.findall(piece)])
 
     def _part(self, part: str) -> bytes:

@@ -72,7 +72,9 @@ def test_pieces_fill_sequences_without_gaps(spark, tokenizer):
 def test_batches_are_encoded_like_whole_texts(tokenizer):
     encoder = TextEncoder(tokenizer, remembered=20)
     texts = ["", " ", "  a b", "a  b", "a \n b", " a", "it's 'll x's", "a\tb   c", "x <|endoftext|> y<|endoftext|>", None, "a b \n",
-             "end ", "\n a", "é à　b", "123 4a5 ,.,. ", "\0 a\0 b", "don't 'tis 're", "a\u00a0 b", "ab\n\nc d", "word, word. word!"]
+             "end ", "\n a", "é à　b", "123 4a5 ,.,. ", "\0 a\0 b", "don't 'tis 're", "a\u00a0 b", "ab\n\nc d", "word, word. word!",
+             # letters that newer Unicode versions add
+             "ab\u0558cd x\ua7d21", "a \U00010940b, \U000323b0\U000323b1"]
     texts += [" ".join(random.Random(i).choices(["ab", "cd,", "é", "漢字.", "x1"], k=40)) for i in range(30)]
     for _ in range(2):
         for text, ids in zip(texts, encoder.encode_batch(pa.array(texts)), strict=True):
