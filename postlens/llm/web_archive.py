@@ -166,6 +166,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     ``payload_digest`` and ``record_type``. Stored payloads are checked against their digests."""
     ship_package(index.sparkSession)
     names = index.select("file").distinct()
+    names = names.repartition(max(1, names.count()))  # else so short a list would be read by one task
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def page(record_id: str | None) -> str | None:
