@@ -35,6 +35,9 @@ def as_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
 
 
 def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df`` by a hash of ``key``, the same ones each time; all rows if there are fewer."""
+    """About ``rows`` rows of ``df`` by a hash of ``key``, the same ones each time; all rows if there are fewer.
+
+    Rows of one key are in the sample together, so only distinct keys bound its size.
+    """
     total, steps = df.count(), 1 << 40
     return df if total <= rows else df.where(F.pmod(F.xxhash64(key), F.lit(steps)) < steps * rows // total)

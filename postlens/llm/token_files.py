@@ -36,13 +36,14 @@ MAGIC = b"TOKENS1\n"
 
 def train_dictionary(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", width: int = 2,
                      max_texts: int = 1_000, max_text_bytes: int = 16_384, size: int = 65_536) -> bytes:
-    """A Zstandard dictionary from the id arrays of about ``max_texts`` texts.
+    """A Zstandard dictionary from the id arrays of ``max_texts`` texts at most.
 
-    Longer texts gain nothing from a dictionary and aren't used for it. Too few texts give an empty one.
+    Texts of more than ``max_text_bytes`` gain nothing from a dictionary and aren't used for it. Too few texts
+    give an empty one.
     """
     short = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") <= max_text_bytes)
     encoder = TextEncoder(tokenizer)
-    chosen = [row["text"] for row in hashed_sample(short, "key", max_texts).collect()]
+    chosen = [row["text"] for row in hashed_sample(short, "key", max_texts).limit(max_texts).collect()]
     arrays = [ids.astype(f"<u{width}").tobytes() for ids in encoder.encode_batch(pa.array(chosen, pa.string()))]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()

@@ -97,7 +97,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit a model on the texts of ``docs`` that ``labels`` marks with 0 or 1.
 
     About ``max_rows`` labelled rows are used, chosen by a hash of their key. Rows without a key
-    or label are ignored; a key that is labelled twice counts as toxic if either label says so.
+    or label are ignored; a key that is labelled twice counts as toxic if either label says so, and one
+    that several texts share stands for the first of them in alphabetical order.
     Features are the ``max_features`` that differ most between the classes, each in ``min_rows``
     texts or more, and all identity terms. Without rows of both classes every score is the smoothed
     share of toxic rows.
@@ -117,7 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 pa.array(changed, pa.list_(pa.list_(pa.list_(pa.string()))))]
 
     # The sample has about max_rows rows, whatever the size of the corpus.
-    sample = add_columns(docs.select(key, text).join(F.broadcast(chosen), key), describe,
+    texts = docs.select(key, text).join(F.broadcast(chosen), key).groupBy(key, "_toxic").agg(F.min(text).alias(text))
+    sample = add_columns(texts, describe,
                          "_present array<string>, _changed array<array<array<string>>>")
     sample = write_and_read(spark, sample.select("_toxic", "_present", "_changed"),
                             fresh_output_dir(spark, "toxicity-sample"))
