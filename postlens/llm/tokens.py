@@ -49,6 +49,7 @@ class TextEncoder:
         self.remembered = remembered
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text, by the library alone."""
@@ -59,26 +60,32 @@ class TextEncoder:
             if token in piece:
                 return self.encode(piece).tobytes()
         # The library may know fewer Unicode characters than the pattern above; it decides on unusual ones.
-        if not piece.isascii() and not piece.isprintable():
+        if not piece.isascii() and not "".join(piece.split()).isprintable():
             return self.encode(piece).tobytes()
-        return b"".join([self._part(part) for part in SPLIT.findall(piece)])
+        return b"".join([self.parts.get(part) or self._repeated_part(part) for part in SPLIT.findall(piece)])
+
+    def _repeated_part(self, part: str) -> bytes:
+        """The ids of a part that is likely to occur in other pieces too, kept at hand."""
+        if len(self.parts) >= self.remembered:
+            self.parts = {}
+        self.parts[part] = self._part(part)
+        return self.parts[part]
 
     def _part(self, part: str) -> bytes:
-        if part.isascii() and part[1:].isalpha():
-            text = SPACE + part[1:] if part[0] == " " else part if part.isalpha() else None
-        else:
-            text = None
-        text = text or part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        ids = [token.id for token in self.model.tokenize(text)]
+        return self._tokens(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+
+    def _tokens(self, characters: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(characters)]
         return pack(f"={len(ids)}I", *ids)
 
     def _after_space(self, word: str) -> bytes:
         known = self.older.get(word)
         if known is None:
             if word.isalpha():
-                known = self._part(" " + word)
+                known = self._tokens(SPACE + word) if word.isascii() else self._part(" " + word)
             elif word[:-1].isalpha() and word[-1] in ",.;:!?":
-                known = (self.recent.get(word[:-1]) or self._after_space(word[:-1])) + self._part(word[-1])
+                known = (self.recent.get(word[:-1]) or self._after_space(word[:-1])) + (
+                    self.parts.get(word[-1]) or self._repeated_part(word[-1]))
             else:
                 known = self._piece(" " + word)
         if len(self.recent) >= self.remembered:
