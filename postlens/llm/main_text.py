@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+COMMENT = re.compile(r"""class\s*=\s*["']?(?:[^"'>]*\s)?comment(?:[\s"'>]|$)""", re.IGNORECASE)
 
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -49,6 +51,12 @@ OTHER_PARTS = frozenset(
     "comments complementary consent contentinfo cookie cookies disqus disclaimer login menu modal navbar navigation newsletter notice "
     "pagination popup promo recommended related replies search share sharing sidebar signup social sponsored subscribe toolbar "
     "widget".split())
+#: Words that make a class name tell what surrounds or happens to an element, as in ``has-sidebar`` or ``comments-open``.
+STATES = frozenset("closed disabled enabled has is no off on open with without".split())
+#: Elements that are another part whatever they hold. A form may span the whole page.
+NEVER_ARTICLE = OTHER_PARTS - {"form"}
+#: Without an article element, text in a part with a telling name is the article if it has this many times the words of any other.
+FAR_MORE = 10
 
 
 @dataclass(frozen=True)
@@ -63,19 +71,38 @@ class PageWeights:
 @dataclass
 class Block:
     """A stretch of text between block tags: its words, the tags since the block before, the elements that
-    hold it (outermost first), and the names these elements go by."""
+    hold it (outermost first), and the names these elements go by.
+
+    ``parts`` are the elements around it that are named like another part but may hold the article, ``other`` says
+    that one can't. ``body`` is the article element inside the last of ``parts``, else the element that holds the text.
+    """
 
     words: list[str]
     tags: int
     holders: tuple[int, ...]
     names: frozenset[str]
     in_article: bool
+    parts: tuple[int, ...]
+    other: bool
+    body: int
+    marked: bool
+
+
+@lru_cache(100_000)
+def words_of_names(value: str) -> tuple[frozenset[str], bool]:
+    """The words of a class, id or role, and whether they name another part than the article."""
+    words: set[str] = set()
+    for name in value.strip("\"'").split():
+        found = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        if STATES.isdisjoint(found):
+            words.update(found)
+    return frozenset(words), not words.isdisjoint(OTHER_PARTS)
 
 
 def page_blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, with character references decoded."""
-    # Each open element: its name, its number, and the names that hold for everything inside it.
-    open_: list[tuple[str, int, frozenset[str]]] = [("", 0, frozenset())]
+    # Each open element: its name, its number, and what holds for everything inside it: names, parts and other.
+    open_: list[tuple[str, int, frozenset[str], tuple[int, ...], bool]] = [("", 0, frozenset(), (), False)]
     pieces: list[str] = []
     tags = count = 0
 
@@ -87,7 +114,11 @@ def page_blocks(page: str) -> Iterator[Block]:
             held = [e for e in open_ if e[0] not in INLINE]
             # A paragraph or heading is held by the element around it.
             outer = held[:-1] if len(held) > 1 and held[-1][0] not in HOLDERS else held
-            yield Block(words, tags, tuple(e[1] for e in outer), open_[-1][2], any(e[0] in ARTICLE for e in open_))
+            _, _, names, parts, other = open_[-1]
+            article = max((e[1] for e in open_ if e[0] in ARTICLE), default=0)
+            marked = article > (parts[-1] if parts else 0)
+            yield Block(words, tags, tuple(e[1] for e in outer), names, article > 0, parts, other,
+                        article if marked else outer[-1][1], marked)
             tags = 0
 
     for token in TOKEN.finditer(page):
@@ -119,21 +150,50 @@ def page_blocks(page: str) -> Iterator[Block]:
                     break
             own = {name} if name not in INLINE else set()
             rest = token["rest"]
-            if "=" in rest:
+            part, other = name == "form", name in NEVER_ARTICLE
+            # What a page or its article is called says what else is there, unless the article is a reader's comment.
+            whole = (name in ("html", "body", "main") or name == "article" and not COMMENT.search(rest)
+                     and all(e[0] != "article" for e in open_))
+            if "=" in rest and not whole:
                 for _, value in ATTRIBUTE.findall(rest):
-                    own.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
+                    words, telling = words_of_names(value)
+                    own |= words
+                    part |= telling
             if name == "header" and not any(e[0] in ARTICLE for e in open_):
-                own.add("banner")
+                other = True
             if rest and HIDDEN.search(rest):
-                own.add("dialog")
-            open_.append((name, count, open_[-1][2] | own))
+                other = True
+            _, _, names, parts, inside = open_[-1]
+            open_.append((name, count, names | own, (*parts, count) if part else parts, inside or other))
     yield from block()
 
 
+def article_holders(blocks: list[Block], weights: PageWeights) -> set[int]:
+    """The elements that are named like another part, yet hold the article.
+
+    They hold the only article element, or an element with far more text than any outside such parts. Text
+    that stands in the named element itself, such as a reader comment, never counts.
+    """
+    free: Counter[int] = Counter()
+    held: Counter[tuple[int, tuple[int, ...], bool]] = Counter()
+    # Menus are long too, so tags count against parts without an article element.
+    for block in blocks:
+        if block.parts and not block.other and block.body > block.parts[-1]:
+            held[block.body, block.parts, block.marked] += len(block.words) + (0 if block.marked else weights.tag * block.tags)
+        elif not block.parts and not block.other:
+            free[block.body] += len(block.words)
+    most = max(free.values(), default=0)
+    found = any(block.marked and not block.parts and not block.other for block in blocks)
+    return {part for (_, parts, marked), score in held.items() for part in parts
+            if score > (most if marked and not found else FAR_MORE * max(most, 5))}
+
+
 def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
     """The article of a page, one line per block; empty if the page has no text outside other parts."""
     blocks = list(page_blocks(page or ""))
-    useful = [block.names.isdisjoint(weights.other_parts) for block in blocks]
+    holders = article_holders(blocks, weights)
+    learnt = weights.other_parts - OTHER_PARTS
+    useful = [not block.other and holders.issuperset(block.parts) and block.names.isdisjoint(learnt) for block in blocks]
     best, run, start, region = 0.0, 0.0, 0, None
     for i, block in enumerate(blocks):
         run += weights.tag * block.tags

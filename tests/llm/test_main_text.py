@@ -18,6 +18,23 @@ def test_only_the_article_remains(page):
     assert main_text.extract(page) == TEXT
 
 
+@pytest.mark.parametrize("page", [
+    f"<html class='js no-search'><body class='has-sidebar login'>{MENU}<article>{ARTICLE}</article>",
+    f"<body>{MENU}<div class='with-sidebar'><article class='comments-open'>{ARTICLE}</article><div class=sidebar>More</div></div>",
+    f"<body><main id=search>{ARTICLE}<article class=comment><p>I am a reader with a long opinion</p></article></main>",
+    f"<body>{MENU}<div class='with-sidebar'>{ARTICLE}</div>",
+    f"<body><form id=page><div class='widget'><article>{ARTICLE}</article></div><p>By us</p></form>",
+])
+def test_names_around_the_article_do_not_remove_it(page):
+    assert main_text.extract(page) == TEXT
+
+
+def test_a_part_that_holds_far_more_text_than_the_rest_is_the_article():
+    prose, opinion = "word " * 300, "opinion " * 300
+    assert main_text.extract(f"<div class='sidebar-layout'><div>{prose}</div></div><p>By us</p>") == prose.strip()
+    assert main_text.extract(f"<div id=content>{ARTICLE}</div><div class=comments><p>{opinion}</p></div>") == TEXT
+
+
 def test_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p> </p>") == main_text.extract("<nav>a</nav>") == ""
     assert main_text.extract("plain  text, 1 < 2 &lt; 3") == "plain text, 1 < 2 < 3"
