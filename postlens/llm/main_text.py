@@ -57,11 +57,16 @@ STATES = frozenset("closed disabled enabled has is no off on open with without".
 NEVER_ARTICLE = OTHER_PARTS - {"form"}
 #: Without an article element, text in a part with a telling name is the article if it has this many times the words of any other.
 FAR_MORE = 10
+#: A run with learnt names must score this many times the best one without.
+OUTWEIGHS = 4
 
 
 @dataclass(frozen=True)
 class PageWeights:
-    """Scores of a word and of a tag, and the names of parts that never belong to an article."""
+    """Scores of a word and of a tag, and the names that speak against an article.
+
+    Text in parts with a name of ``OTHER_PARTS`` is left out. Further names only lower the score of a run.
+    """
 
     word: float = 0.8
     tag: float = -2.0
@@ -188,12 +193,8 @@ def article_holders(blocks: list[Block], weights: PageWeights) -> set[int]:
             if score > (most if marked and not found else FAR_MORE * max(most, 5))}
 
 
-def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
-    """The article of a page, one line per block; empty if the page has no text outside other parts."""
-    blocks = list(page_blocks(page or ""))
-    holders = article_holders(blocks, weights)
-    learnt = weights.other_parts - OTHER_PARTS
-    useful = [not block.other and holders.issuperset(block.parts) and block.names.isdisjoint(learnt) for block in blocks]
+def best_run(blocks: list[Block], useful: list[bool], weights: PageWeights) -> tuple[float, tuple[int, int] | None]:
+    """The highest sum of a run of blocks, and its first and last block. Words that aren't useful count as tags."""
     best, run, start, region = 0.0, 0.0, 0, None
     for i, block in enumerate(blocks):
         run += weights.tag * block.tags
@@ -202,6 +203,22 @@ def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
         run += len(block.words) * (weights.word if useful[i] else weights.tag)
         if useful[i] and run > best:
             best, region = run, (start, i)
+    return best, region
+
+
+def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
+    """The article of a page, one line per block; empty if the page has no text outside other parts."""
+    blocks = list(page_blocks(page or ""))
+    holders = article_holders(blocks, weights)
+    useful = [not block.other and holders.issuperset(block.parts) for block in blocks]
+    learnt = weights.other_parts - OTHER_PARTS
+    likely = [ok and block.names.isdisjoint(learnt) for block, ok in zip(blocks, useful)]
+    best, region = best_run(blocks, likely, weights)
+    if likely != useful:
+        # Names learnt from other pages may mean something else here: far more text outweighs them.
+        most, widest = best_run(blocks, useful, weights)
+        if most > OUTWEIGHS * best:
+            region, likely = widest, useful
     if region is None:
         return ""
     inside = [b.holders for b, ok in zip(blocks[region[0]:region[1] + 1], useful[region[0]:]) if ok]
@@ -209,9 +226,9 @@ def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
     while all(len(h) > shared and h[shared] == inside[0][shared] for h in inside):
         shared += 1
     # Short paragraphs, each in an element of its own, belong to the element around them all.
-    size = sum(len(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:shared] == inside[0][:shared])
+    size = sum(len(b.words) for b, ok in zip(blocks, likely) if ok and b.holders[:shared] == inside[0][:shared])
     for depth in range(shared - 1, 0, -1):
-        around = sum(len(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:depth] == inside[0][:depth])
+        around = sum(len(b.words) for b, ok in zip(blocks, likely) if ok and b.holders[:depth] == inside[0][:depth])
         if around >= 2 * size:
             shared, size = depth, around
     article = inside[0][:shared]
@@ -222,7 +239,7 @@ def learn_weights(pages: DataFrame, key: str = "page_id", page: str = "html", ma
     """Weights from about ``max_pages`` pages that mark their article with an element of that name.
 
     A word (or tag) weighs the logarithm of how much more common it is inside articles than outside. Names
-    that hold at least ``min_words`` words, almost none of them in articles, join the parts to leave out.
+    that hold at least ``min_words`` words, almost none of them in articles, join those that speak against one.
     Without such pages the default weights hold.
     """
     marked = pages.where(F.col(page).rlike("(?i)<(article|main)[ >]")).select(F.col(key).alias("key"), F.col(page).alias("page"))

@@ -35,6 +35,16 @@ def test_a_part_that_holds_far_more_text_than_the_rest_is_the_article():
     assert main_text.extract(f"<div id=content>{ARTICLE}</div><div class=comments><p>{opinion}</p></div>") == TEXT
 
 
+def test_learnt_names_do_not_delete_text():
+    weights = main_text.PageWeights(other_parts=main_text.OTHER_PARTS | {"content", "h1", "teaser"})
+    prose = ("word " * 60).strip()
+    article, text = f"{ARTICLE}<p>{prose}</p>", f"{TEXT}\n{prose}"
+    assert main_text.extract(f"<body>{MENU}<div class=content>{article}</div><p>By us</p>", weights) == text
+    assert main_text.extract(f"<body>{MENU}<article>{article}</article>", weights) == text
+    teaser = "<div class=teaser><p>" + "Read this other story. " * 20 + "</p></div>"
+    assert main_text.extract(f"<body>{teaser}<div id=text>{article}</div>", weights) == text
+
+
 def test_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p> </p>") == main_text.extract("<nav>a</nav>") == ""
     assert main_text.extract("plain  text, 1 < 2 &lt; 3") == "plain text, 1 < 2 < 3"
