@@ -42,6 +42,7 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 #: Elements that an unclosed one inside them can't outlast.
 HOLDERS = frozenset("article aside body div footer form header main nav ol section table td ul".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that are nested deeper count as part of the one around them.
 MAX_DEPTH = 200
 
@@ -80,6 +81,7 @@ class Block:
 
     ``parts`` are the elements around it that are named like another part but may hold the article, ``other`` says
     that one can't. ``body`` is the article element inside the last of ``parts``, else the element that holds the text.
+    ``article`` is the innermost article element, 0 without one; ``title`` is true for headings without links.
     """
 
     words: list[str]
@@ -91,6 +93,8 @@ class Block:
     other: bool
     body: int
     marked: bool
+    article: int
+    title: bool
 
 
 @lru_cache(100_000)
@@ -110,9 +114,10 @@ def page_blocks(page: str) -> Iterator[Block]:
     open_: list[tuple[str, int, frozenset[str], tuple[int, ...], bool]] = [("", 0, frozenset(), (), False)]
     pieces: list[str] = []
     tags = count = 0
+    linked = False
 
     def block() -> Iterator[Block]:
-        nonlocal tags
+        nonlocal tags, linked
         words = html.unescape("".join(pieces)).split()
         pieces.clear()
         if words:
@@ -123,8 +128,9 @@ def page_blocks(page: str) -> Iterator[Block]:
             article = max((e[1] for e in open_ if e[0] in ARTICLE), default=0)
             marked = article > (parts[-1] if parts else 0)
             yield Block(words, tags, tuple(e[1] for e in outer), names, article > 0, parts, other,
-                        article if marked else outer[-1][1], marked)
+                        article if marked else outer[-1][1], marked, article, held[-1][0] in HEADINGS and not linked)
             tags = 0
+        linked = False
 
     for token in TOKEN.finditer(page):
         if token["text"]:
@@ -137,6 +143,8 @@ def page_blocks(page: str) -> Iterator[Block]:
             yield from block()
         elif name == "br":
             pieces.append(" ")
+        elif name == "a":
+            linked = True
         tags += 1
         count += 1
         if token["end"]:
@@ -225,12 +233,27 @@ def extract(page: str | None, weights: PageWeights = PageWeights()) -> str:
     shared = 0
     while all(len(h) > shared and h[shared] == inside[0][shared] for h in inside):
         shared += 1
-    # Short paragraphs, each in an element of its own, belong to the element around them all.
-    size = sum(len(b.words) for b, ok in zip(blocks, likely) if ok and b.holders[:shared] == inside[0][:shared])
+    articles = {b.article for b in blocks if b.article}
+    marked = [number for number in inside[0][:shared] if number in articles]
+    if marked:
+        # The page says where its article ends.
+        return "\n".join(" ".join(b.words) for b, ok in zip(blocks, useful) if ok and marked[-1] in b.holders)
+
+    def within(depth: int) -> list[int]:
+        return [i for i, b in enumerate(blocks) if useful[i] and b.holders[:depth] == inside[0][:depth]]
+
+    # Short paragraphs, each in an element of its own, belong to the element around them all. So do a title and
+    # sections beside the main container, unless the element around adds mostly tags.
+    held = within(shared)
     for depth in range(shared - 1, 0, -1):
-        around = sum(len(b.words) for b, ok in zip(blocks, likely) if ok and b.holders[:depth] == inside[0][:depth])
-        if around >= 2 * size:
-            shared, size = depth, around
+        around = within(depth)
+        if len(around) == len(held):
+            continue
+        size, total = (sum(len(blocks[i].words) for i in of if likely[i]) for of in (held, around))
+        gain = sum(len(blocks[i].words) * (weights.word if likely[i] else weights.tag)
+                   + (0 if blocks[i].title else weights.tag * blocks[i].tags) for i in set(around) - set(held))
+        if total >= 2 * size or gain > 0:
+            shared, held = depth, around
     article = inside[0][:shared]
     return "\n".join(" ".join(b.words) for b, ok in zip(blocks, useful) if ok and b.holders[:shared] == article)
 

@@ -45,6 +45,15 @@ def test_learnt_names_do_not_delete_text():
     assert main_text.extract(f"<body>{teaser}<div id=text>{article}</div>", weights) == text
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_short_parts_beside_the_main_container_stay(around):
+    prose, last = ("word " * 300).strip(), ("last " * 100).strip()
+    aside = "<aside><ul>" + "<li><a href='/'>Menu entry</a></li>" * 60 + "</ul></aside>"
+    page = f"<body>{MENU}<{around}><h1>Short title</h1><div><p>{prose}</p></div>{aside}<div><p>{last}</p></div></{around}><div>By us</div>"
+    assert main_text.extract(page) == f"Short title\n{prose}\n{last}"
+    assert main_text.extract(f"<body><{around}><h1>Title</h1><div><p>{prose}</p></div></{around}>") == f"Title\n{prose}"
+
+
 def test_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p> </p>") == main_text.extract("<nav>a</nav>") == ""
     assert main_text.extract("plain  text, 1 < 2 &lt; 3") == "plain text, 1 < 2 < 3"
