@@ -3,7 +3,7 @@
 Fixed cutoffs reject good texts of a language with long words, or of a source that likes lists. Here
 every group of language and source has its own fences, taken from quantile sketches of its documents.
 Sketches merge, so small groups take the fences of their language, and small languages those of the
-whole corpus. All work is done by Spark's own functions.
+whole corpus, except for what depends on the language itself. All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ RULES = {
     "capital_share": (0.05, False),
 }
 
+#: Measures that differ by language and script. Other languages say nothing about them.
+OF_LANGUAGE = ("word_length", "capital_share")
+
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in a window of ``window`` words that occurs twice or more in ``words``."""
@@ -105,7 +108,8 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_
 
     A fence is ``width`` quartile distances beyond the quartiles. Documents that fail the base rules
     don't count. A group of fewer than ``min_rows`` others takes the fences of its language, and a
-    language of fewer those of all documents. Null is a language or source like any other.
+    language of fewer those of all documents. Its word lengths and capitals keep fences of their own,
+    the wider the fewer documents they rest on. Null is a language or source like any other.
     """
     values = _values(F.col("measures"))
     good = measured.where(~base_failed(F.col("measures"))).select(
@@ -121,20 +125,23 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_
         found = []
         for rule, (least, both) in RULES.items():
             low, high = (F.kll_sketch_get_quantile_double(F.col(rule), F.lit(q)) for q in (0.25, 0.75))
-            reach = width * F.greatest(high - low, F.lit(least))
+            unsure = F.sqrt(F.greatest(F.lit(1.0), min_rows / F.col("n")))
+            reach = width * unsure * F.greatest(high - low, F.lit(least))
             found.append(F.struct((low - reach if both else F.lit(float("-inf"))).alias("low"),
                                   (high + reach).alias("high")).alias(rule))
-        return sketches.where(F.col("n") >= min_rows).select(*by, F.struct(*found).alias(name))
+        return sketches.select(*by, "n", F.struct(*found).alias(name))
 
-    whole = limits(merged().where(F.col("n") > 0), "of_all").withColumn("one", F.lit(1))
+    whole = limits(merged().where(F.col("n") >= min_rows), "of_all").drop("n").withColumn("one", F.lit(1))
     fallback = limits(merged("lang"), "of_lang", "lang").alias("l")
-    own = limits(groups, "own", "lang", "source").alias("o")
+    own = limits(groups.where(F.col("n") >= min_rows), "own", "lang", "source").alias("o")
     asked = measured.select(F.col(lang).alias("lang"), F.col(source).alias("source")).distinct()
     asked = asked.withColumn("one", F.lit(1)).join(F.broadcast(whole), "one", "left").alias("a")  # one row at most
     joined = (asked.join(fallback, F.col("a.lang").eqNullSafe(F.col("l.lang")), "left")
               .join(own, F.col("a.lang").eqNullSafe(F.col("o.lang")) & F.col("a.source").eqNullSafe(F.col("o.source")),
                     "left"))
-    return joined.select("a.lang", "a.source", F.coalesce("own", "of_lang", "of_all").alias("fences"))
+    mixed = F.struct(*[F.col(f"{'of_lang' if rule in OF_LANGUAGE else 'of_all'}.{rule}").alias(rule) for rule in RULES])
+    of_lang = F.when(F.col("l.n") >= min_rows, F.col("of_lang")).otherwise(mixed)
+    return joined.select("a.lang", "a.source", F.coalesce("own", of_lang).alias("fences"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep_text: bool = True,

@@ -47,6 +47,16 @@ def test_thresholds_adapt_to_language_and_source(spark):
         (False, False), (False, False), (False, True), (False, False), (True, False), (True, False)]
 
 
+def test_few_documents_of_a_language_keep_its_word_length(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, [4, 5, 6]), "en", "s1") for i in range(300)]
+    rows += [(1000 + i, prose(rng, [11, 12, 13]), "fi", "s1") for i in range(8)] + [(1100, prose(rng, [30]), "th", None)]
+    rows += [(2000, prose(rng, [11, 12, 13]).replace(" ", "## "), "fi", "s1"), (2001, prose(rng, [200]), "fi", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {row["doc_id"] for row in quality.judge(docs).where("not kept").collect()}
+    assert dropped == {2000, 2001}
+
+
 def test_odd_documents(spark):
     docs = documents(spark)
     judged = quality.judge(docs)
