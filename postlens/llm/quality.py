@@ -108,8 +108,8 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_
 
     A fence is ``width`` quartile distances beyond the quartiles. Documents that fail the base rules
     don't count. A group of fewer than ``min_rows`` others takes the fences of its language, and a
-    language of fewer those of all documents. Its word lengths and capitals keep fences of their own,
-    the wider the fewer documents they rest on. Null is a language or source like any other.
+    language of fewer those of all documents, however few. Its word lengths and capitals keep fences of
+    their own. Fences that rest on fewer than ``min_rows`` documents are the wider the fewer these are. Null is a language or source like any other.
     """
     values = _values(F.col("measures"))
     good = measured.where(~base_failed(F.col("measures"))).select(
@@ -131,7 +131,7 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_
                                   (high + reach).alias("high")).alias(rule))
         return sketches.select(*by, "n", F.struct(*found).alias(name))
 
-    whole = limits(merged().where(F.col("n") >= min_rows), "of_all").drop("n").withColumn("one", F.lit(1))
+    whole = limits(merged().where(F.col("n") > 0), "of_all").drop("n").withColumn("one", F.lit(1))
     fallback = limits(merged("lang"), "of_lang", "lang").alias("l")
     own = limits(groups.where(F.col("n") >= min_rows), "own", "lang", "source").alias("o")
     asked = measured.select(F.col(lang).alias("lang"), F.col(source).alias("source")).distinct()
@@ -148,8 +148,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
           min_rows: int = 200, width: float = 3.0) -> DataFrame:
     """``docs`` with ``measures``, ``base_failed`` and ``kept``.
 
-    A document is kept if it passes the base rules and lies within all fences of its group; a corpus
-    too small for fences has the base rules only. The measured documents are stored once, so texts are
+    A document is kept if it passes the base rules and lies within all fences of its group. The measured documents are stored once, so texts are
     read once; without ``keep_text`` the text is left out.
     """
     spark = docs.sparkSession

@@ -57,6 +57,13 @@ def test_few_documents_of_a_language_keep_its_word_length(spark):
     assert dropped == {2000, 2001}
 
 
+def test_small_corpora_have_fences_too(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, [4, 5, 6]), "en", "s1") for i in range(60)] + [(100, prose(rng, [4, 5, 6]).replace(" ", "## "), "en", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [row["doc_id"] for row in quality.judge(docs).where("not kept").collect()] == [100]
+
+
 def test_odd_documents(spark):
     docs = documents(spark)
     judged = quality.judge(docs)
