@@ -115,6 +115,8 @@ def page_blocks(page: str) -> Iterator[Block]:
     pieces: list[str] = []
     tags = count = 0
     linked = False
+    # Elements nested too deep to be recorded; their end tags must not close others of the same name.
+    skipped: Counter[str] = Counter()
 
     def block() -> Iterator[Block]:
         nonlocal tags, linked
@@ -148,13 +150,19 @@ def page_blocks(page: str) -> Iterator[Block]:
         tags += 1
         count += 1
         if token["end"]:
+            if skipped[name]:
+                skipped[name] -= 1
+                continue
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i][0] == name:
                     del open_[i:]
+                    skipped.clear()
                     break
                 if open_[i][0] in HOLDERS and name not in HOLDERS:
                     break
-        elif name not in EMPTY and len(open_) < MAX_DEPTH:
+        elif name not in EMPTY and len(open_) >= MAX_DEPTH:
+            skipped[name] += 1
+        elif name not in EMPTY:
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i][0] in SELF_ENDING.get(name, ()):
                     del open_[i:]

@@ -54,6 +54,14 @@ def test_short_parts_beside_the_main_container_stay(around):
     assert main_text.extract(f"<body><{around}><h1>Title</h1><div><p>{prose}</p></div></{around}>") == f"Title\n{prose}"
 
 
+def test_text_after_a_very_deep_thread_stays():
+    prose = ("word " * 100).strip()
+    thread = "<div>" * 300 + "deep" + "</div>" * 300
+    page = f"<body><div><article><div><p>{prose}</p>{thread}<p>{prose}</p></div></article></div><p>By us</p>"
+    assert main_text.extract(page) == f"{prose}\ndeep\n{prose}"
+    assert [b.in_article for b in main_text.page_blocks(page)] == [True, True, True, False]
+
+
 def test_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p> </p>") == main_text.extract("<nav>a</nav>") == ""
     assert main_text.extract("plain  text, 1 < 2 &lt; 3") == "plain text, 1 < 2 < 3"
