@@ -1,8 +1,11 @@
 """Clustering operators against brute-force versions on small made-up point sets."""
 
+import inspect
+
 import numpy as np
 import pytest
 
+from postlens.operators import ward
 from postlens.operators.dbscan import dbscan
 from postlens.operators.features import fit_projection
 
@@ -113,3 +116,17 @@ def test_mixture_separates_blobs(spark):
     assert labels == [0] * 40 + [1] * 40 + [2] * 40
     for r in post:
         assert abs(sum(r.probs) - 1.0) < 1e-9 and min(r.probs) >= 0.0
+
+
+def test_ward_rounds_go_on_until_few_clusters_remain(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(24, 3))
+    points = spark.createDataFrame([(i, [float(v) for v in row], 1) for i, row in enumerate(x)], "pid long, features array<double>, w long")
+    expected = sorted((left, right, size) for left, right, _, size in ward.finish_locally(np.arange(24), np.ones(24), x))
+    left_over = []
+    finish = ward.finish_locally
+    monkeypatch.setattr(ward, "LOCAL_FINISH", 6)
+    monkeypatch.setattr(ward, "finish_locally", lambda ids, *rest: left_over.append(len(ids)) or finish(ids, *rest))
+    assert sorted((r["left"], r["right"], r["size"]) for r in ward.ward_tree(points).collect()) == expected
+    assert all(n <= 6 for n in left_over)
+    assert list(inspect.signature(ward.ward_tree).parameters) == ["points"]  # nothing ends the rounds early
