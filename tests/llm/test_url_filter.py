@@ -11,7 +11,9 @@ URLS = {
     "no scheme.net/": ("", "", None, "allow"),
     "http://spam.bad.com/1": ("spam.bad.com", "/1", None, "block"),
     "http://other.bad.com/1": ("other.bad.com", "/1", None, "block"),
-    "http://new.bad.com/1": ("new.bad.com", "/1", None, "allow"),
+    "http://new.bad.com/1": ("new.bad.com", "/1", None, "block"),
+    "http://new.good1.com/1": ("new.good1.com", "/1", None, "allow"),
+    "http://new.unknown.xyz/1": ("new.unknown.xyz", "/1", None, "allow"),
     None: ("", "", None, "allow"),
 }
 
