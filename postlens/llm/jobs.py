@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (chat_format, contamination, main_text, near_duplicates, packing, quality, token_files,
-                          toxicity, url_filter, web_archive)
+from postlens.llm import (chat_format, contamination, main_text, near_duplicates, packing, phrases, quality,
+                          token_alignment, token_counts, token_files, toxicity, url_filter, web_archive)
 from postlens.llm.columns import once
 from postlens.llm.tokens import read_tokenizer
 from postlens.session import fresh_output_dir
@@ -112,3 +112,42 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     read = web_archive.read_archives(web_archive.write_archives(read_table(spark, data_dir, "pages"), folder), folder)
     return read.select(F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in the corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, default_tokenizer(), model)
+
+    def ids(of: Column) -> Column:
+        return F.array_join(of.cast("array<string>"), ",")
+
+    groups = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    # Rows get numbers of their own, as ids may repeat.
+    stored = write_and_read(spark, aligned.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size(F.flatten("groups.a")).cast("long").alias("n_a"),
+        F.size(F.flatten("groups.b")).cast("long").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
+        F.size("links").cast("long").alias("n_links"), "pairs",
+        F.when(F.size("groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256")),
+        fresh_output_dir(spark, "aligned-tokens"))
+    found = stored.drop("pairs").join(token_alignment.link_support(stored, "row"), "row", "left")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+                        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds 2,048 tokens."""
+    tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_tokens = token_counts.token_count(F.col("prefix_tokens")).cast("long")
+    return token_counts.add_prefix_counts(docs, tokenizer).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"),
+        (n_tokens > 2048).alias("over_limit"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    found = phrases.find_collocations(read_table(spark, data_dir, "documents"))
+    return phrases.rank_collocations(found).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
