@@ -31,6 +31,10 @@ BLANKS = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u2
 #: How the tokenizer splits plain ASCII text, lower-cased and without blanks. It splits all other text itself.
 ASCII_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
+MARKS = ",.;:!?"
+#: Letters up to this one have one lower-case form of one character, and no marks of their own.
+LAST_SIMPLE_LETTER = "ÿ"
+
 #: The count of a prefix that ends inside a character written as several.
 NO_PLACE = -(1 << 30)
 
@@ -38,7 +42,7 @@ NO_PLACE = -(1 << 30)
 class PrefixCounter:
     """Counts the tokens of every prefix of a text by a tokenizer's definition.
 
-    Up to ``remembered`` pieces, words and their prefixes are kept at hand.
+    Up to ``remembered`` pieces, words, prefixes and pairs of tokens are kept at hand.
     """
 
     def __init__(self, definition: str, remembered: int = 400_000):
@@ -57,7 +61,12 @@ class PrefixCounter:
             characters = token.removesuffix(self.end)
             self.forms[characters] = (*self.forms.get(characters, ()), "" if characters == token else self.end)
         self.longest = max(map(len, self.forms))
+        #: The length of the longest token with the same last characters.
+        self.reach: dict[str, int] = {}
+        for characters in self.forms:
+            self.reach[characters[-3:]] = max(len(characters), self.reach.get(characters[-3:], 0))
         self.remembered = remembered
+        self.apart: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, tuple[str, int, int]] = {}
         self.words: dict[str, list[int]] = {}
         self.pieces: dict[str, bytes] = {}
@@ -82,17 +91,26 @@ class PrefixCounter:
             else:
                 return True
 
+    def _neighbours(self, left: str, right: str) -> bool:
+        """As :meth:`_stay_apart`, with known answers at hand."""
+        known = self.apart.get((left, right))
+        if known is None:
+            if len(self.apart) >= self.remembered:
+                self.apart.clear()
+            known = self.apart[left, right] = self._stay_apart(left, right)
+        return known
+
     def _extend(self, word: str, past: int, before: list[tuple[str, int, int]]) -> tuple[str, int, int]:
         """What holds for the first ``past`` characters, given the same for all shorter prefixes."""
         opened = closed = None
-        for start in range(max(0, past - self.longest), past):
+        for start in range(max(0, past - max(2, self.reach.get(word[max(0, past - 3):past], 0))), past):
             token = word[start:past]
             forms = self.forms.get(token)
             if forms:
                 last, done, _ = before[start]
-                if not opened and "" in forms and (not start or self._stay_apart(last, token)):
+                if not opened and "" in forms and (not start or self._neighbours(last, token)):
                     opened = token, done + 1
-                if not closed and self.end in forms and (not start or self._stay_apart(last, token + self.end)):
+                if not closed and self.end in forms and (not start or self._neighbours(last, token + self.end)):
                     closed = done + 1
                 if opened and closed:
                     return *opened, closed
@@ -128,6 +146,15 @@ class PrefixCounter:
             self.words[word] = found
         return found
 
+    def _letters(self, word: str) -> list[int]:
+        """The tokens of each prefix of a word of lower-case Latin letters, from one letter on."""
+        if word.isascii():
+            return self._word(word)
+        data = word.encode()
+        counts = self._word(data.decode("latin-1").translate(BYTE_CHARACTERS))
+        # A byte that another one of the same letter follows is no place to cut.
+        return [n for n, after in zip(counts, [*data[1:], 0]) if after & 0xC0 != 0x80]
+
     def _unblanked(self, part: str) -> list[int]:
         """The tokens of each prefix of a part without blanks or special tokens, the empty one first."""
         counts = [0]
@@ -153,14 +180,12 @@ class PrefixCounter:
 
     def _piece(self, piece: str) -> bytes:
         """The tokens of each prefix of a piece between spaces, the empty one first, as 32-bit integers."""
-        if piece.isascii():
-            # Most pieces are a word, or a word and a mark, which is a token.
-            word = piece if piece.isalpha() else piece[:-1]
-            if word.isalpha() and piece[-1] in ",.;:!?":
-                counts = self._word(word.lower())
-                return array("i", [0, *counts, counts[-1] + 1]).tobytes()
-            if word is piece:
-                return array("i", [0, *self._word(word.lower())]).tobytes()
+        # Most pieces are a word, or a word and a mark, which is a token.
+        marked = piece[-1:] in MARKS
+        word = piece[:-1] if marked else piece
+        if word.isalpha() and max(word) <= LAST_SIMPLE_LETTER:
+            counts = self._letters(word.lower())
+            return array("i", [0, *counts, counts[-1] + 1] if marked else [0, *counts]).tobytes()
         counts, start = [0], 0
         while start < len(piece):
             found = min(((at, token) for token in self.special if (at := piece.find(token, start)) >= 0), default=None)
