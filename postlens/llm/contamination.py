@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import add_columns, as_bytes
+from postlens.llm.columns import among_own_columns
 from postlens.session import fresh_output_dir
 from postlens.sources.store import write_and_read
 
@@ -75,7 +76,7 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, text: str = "text", it
 
     A window is ``window`` consecutive words of an item; an item of fewer words is one window. Null
     texts have no words. Items without an id are found but not listed. At most ``block_bytes`` of test
-    texts are in memory at a time.
+    texts are in memory at a time. Columns of ``docs`` with the names of the new ones are replaced.
     """
     spark = docs.sparkSession
     tests = tests.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
@@ -112,9 +113,12 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, text: str = "text", it
 
 
 def drop_test_documents(docs: DataFrame, tests: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no test window; ``options`` as for :func:`find_test_passages`."""
-    found = find_test_passages(docs.withColumn("_text", F.col(text)), tests, "_text", **options)
-    return found.where(F.size("test_words") == 0).select(*docs.columns)
+    """The rows of ``docs`` that hold no test window; ``options`` as for :func:`find_test_passages`.
+
+    All columns keep their values, whatever their names.
+    """
+    return among_own_columns(docs, lambda own, name: find_test_passages(own, tests, name(text), **options).where(
+        F.size("test_words") == 0))
 
 
 def cut_words(text: str, ranges: list) -> str:
@@ -129,11 +133,13 @@ def cut_words(text: str, ranges: list) -> str:
 
 
 def cut_test_passages(docs: DataFrame, tests: DataFrame, text: str = "text", **options) -> DataFrame:
-    """``docs`` with test passages cut out of the texts; null texts stay null."""
-    found = find_test_passages(docs.withColumn("_text", F.col(text)), tests, "_text", **options)
+    """``docs`` with test passages cut out of the texts; null texts stay null. All other columns keep their values."""
+    def work(own: DataFrame, name: Callable[[str], str]) -> DataFrame:
+        def cut(batch: pa.RecordBatch) -> list[pa.Array]:
+            rows = zip(batch.column(name(text)).to_pylist(), batch.column("test_words").to_pylist())
+            return [pa.array([value and cut_words(value, ranges) for value, ranges in rows], pa.string())]
 
-    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = zip(batch.column("_text").to_pylist(), batch.column("test_words").to_pylist())
-        return [pa.array([value and cut_words(value, ranges) for value, ranges in rows], pa.string())]
+        found = find_test_passages(own, tests, name(text), **options)
+        return add_columns(found, cut, "clean string").withColumn(name(text), F.col("clean"))
 
-    return add_columns(found, cut, "_clean string").withColumn(text, F.col("_clean")).select(*docs.columns)
+    return among_own_columns(docs, work)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import add_columns, hashed_sample
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<svg\b[^>]*>(?:(?<=/>)|.*?(?:</svg\s*>|\Z))"""
     r"""|<(?P<end>/?)(?P<name>[a-z][\w:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-z!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""",
     re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -43,7 +44,7 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 HOLDERS = frozenset("article aside body div footer form header main nav ol section table td ul".split())
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-#: Elements that are nested deeper count as part of the one around them.
+#: Of elements that are nested deeper only those are told apart that may be another part than the article.
 MAX_DEPTH = 200
 
 #: Element names and words of class, id and role that mark parts with another purpose than the article.
@@ -52,6 +53,12 @@ OTHER_PARTS = frozenset(
     "comments complementary consent contentinfo cookie cookies disqus disclaimer login menu modal navbar navigation newsletter notice "
     "pagination popup promo recommended related replies search share sharing sidebar signup social sponsored subscribe toolbar "
     "widget".split())
+#: Words that leave it open what a part is for. In an article, only names made of these and the ones above mark another part:
+#: a section called ``social-science`` belongs to it.
+FILLERS = frozenset(
+    "a area bar block body bottom box button buttons by card container content count footer form group header icon icons inner "
+    "item items js label left line link links list main media message page panel post posts reader right row section site "
+    "slot text title to top unit user users wrap wrapper".split())
 #: Words that make a class name tell what surrounds or happens to an element, as in ``has-sidebar`` or ``comments-open``.
 STATES = frozenset("closed disabled enabled has is no off on open with without".split())
 #: Elements that are another part whatever they hold. A form may span the whole page.
@@ -98,14 +105,16 @@ class Block:
 
 
 @lru_cache(100_000)
-def words_of_names(value: str) -> tuple[frozenset[str], bool]:
-    """The words of a class, id or role, and whether they name another part than the article."""
+def words_of_names(value: str) -> tuple[frozenset[str], bool, bool]:
+    """The words of a class, id or role, whether any names another part than the article, and whether a whole name does."""
     words: set[str] = set()
+    whole = False
     for name in value.strip("\"'").split():
         found = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
         if STATES.isdisjoint(found):
             words.update(found)
-    return frozenset(words), not words.isdisjoint(OTHER_PARTS)
+            whole |= not OTHER_PARTS.isdisjoint(found) and (OTHER_PARTS | FILLERS).issuperset(found)
+    return frozenset(words), not words.isdisjoint(OTHER_PARTS), whole
 
 
 def page_blocks(page: str) -> Iterator[Block]:
@@ -115,8 +124,9 @@ def page_blocks(page: str) -> Iterator[Block]:
     pieces: list[str] = []
     tags = count = 0
     linked = False
-    # Elements nested too deep to be recorded; their end tags must not close others of the same name.
-    skipped: Counter[str] = Counter()
+    # Elements nested too deep to be recorded, by how many recorded ones are around them; their end tags must not close
+    # others of the same name.
+    skipped: dict[int, Counter[str]] = {}
 
     def block() -> Iterator[Block]:
         nonlocal tags, linked
@@ -150,18 +160,16 @@ def page_blocks(page: str) -> Iterator[Block]:
         tags += 1
         count += 1
         if token["end"]:
-            if skipped[name]:
-                skipped[name] -= 1
+            if skipped and skipped.get(len(open_), {}).get(name):
+                skipped[len(open_)][name] -= 1
                 continue
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i][0] == name:
                     del open_[i:]
-                    skipped.clear()
+                    skipped = {depth: names for depth, names in skipped.items() if depth <= i}
                     break
                 if open_[i][0] in HOLDERS and name not in HOLDERS:
                     break
-        elif name not in EMPTY and len(open_) >= MAX_DEPTH:
-            skipped[name] += 1
         elif name not in EMPTY:
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i][0] in SELF_ENDING.get(name, ()):
@@ -175,15 +183,19 @@ def page_blocks(page: str) -> Iterator[Block]:
             # What a page or its article is called says what else is there, unless the article is a reader's comment.
             whole = (name in ("html", "body", "main") or name == "article" and not COMMENT.search(rest)
                      and all(e[0] != "article" for e in open_))
+            in_article = any(e[0] in ARTICLE for e in open_)
             if "=" in rest and not whole:
                 for _, value in ATTRIBUTE.findall(rest):
-                    words, telling = words_of_names(value)
+                    words, telling, named = words_of_names(value)
                     own |= words
-                    part |= telling
-            if name == "header" and not any(e[0] in ARTICLE for e in open_):
+                    part |= named if in_article else telling
+            if name == "header" and not in_article:
                 other = True
             if rest and HIDDEN.search(rest):
                 other = True
+            if len(open_) >= MAX_DEPTH and not (part or other):
+                skipped.setdefault(len(open_), Counter())[name] += 1
+                continue
             _, _, names, parts, inside = open_[-1]
             open_.append((name, count, names | own, (*parts, count) if part else parts, inside or other))
     yield from block()
@@ -293,7 +305,7 @@ def learn_weights(pages: DataFrame, key: str = "page_id", page: str = "html", ma
     sums = counted.select(F.explode("seen").alias("s")).groupBy("s.name").agg(
         F.sum(F.when(F.col("s.inside"), F.col("s.n")).otherwise(0)).alias("inside"), F.sum("s.n").alias("n"))
     telling = sums.where(F.col("name").startswith("<") | ((F.col("n") >= min_words) & (F.col("inside") < 0.01 * F.col("n"))))
-    rows = {r["name"]: (r["inside"], r["n"] - r["inside"]) for r in telling.orderBy(F.desc("n")).limit(10_000).collect()}
+    rows = {r["name"]: (r["inside"], r["n"] - r["inside"]) for r in telling.collect()}
     words, tags = rows.pop("<word>", (0, 0)), rows.pop("<tag>", (0, 0))
     if not min(words):
         return PageWeights()

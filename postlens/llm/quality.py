@@ -2,8 +2,9 @@
 
 Fixed cutoffs reject good texts of a language with long words, or of a source that likes lists. Here
 every group of language and source has its own fences, taken from quantile sketches of its documents.
-Sketches merge, so small groups take the fences of their language, and small languages those of the
-whole corpus, except for what depends on the language itself. All work is done by Spark's own functions.
+Sketches merge, so there are fences for each language and for the whole corpus too. The fewer documents a group
+has, the more its fences lean on those of its language, and these on those of the corpus, except for what
+depends on the language itself. All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.columns import once
+from postlens.llm.columns import among_own_columns, once
 from postlens.session import fresh_output_dir
 from postlens.sources.store import write_and_read
 
@@ -103,13 +104,14 @@ def _values(m: Column) -> dict[str, Column]:
 
 
 def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_rows: int = 200,
-           width: float = 3.0) -> DataFrame:
+           shared_rows: int = 50, width: float = 3.0) -> DataFrame:
     """``(lang, source, fences)``: for each group the lowest and highest value of every rule.
 
     A fence is ``width`` quartile distances beyond the quartiles. Documents that fail the base rules
-    don't count. A group of fewer than ``min_rows`` others takes the fences of its language, and a
-    language of fewer those of all documents, however few. Its word lengths and capitals keep fences of
-    their own. Fences that rest on fewer than ``min_rows`` documents are the wider the fewer these are. Null is a language or source like any other.
+    don't count. Fences that rest on fewer than ``min_rows`` documents are the wider the fewer these are. Those of a
+    language are averaged with those of all documents, which weigh as much as ``shared_rows`` of its own, and
+    those of a group likewise with those of its language. Word lengths and capitals of other languages don't
+    count. Null is a language or source like any other.
     """
     values = _values(F.col("measures"))
     good = measured.where(~base_failed(F.col("measures"))).select(
@@ -131,28 +133,40 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", min_
                                   (high + reach).alias("high")).alias(rule))
         return sketches.select(*by, "n", F.struct(*found).alias(name))
 
+    def lean(own: str, shared: str, n: str, alone: tuple[str, ...] = ()) -> Column:
+        """Fences between ``own`` ones and ``shared`` ones, or those there are. Rules in ``alone`` don't share."""
+        weight = F.col(n) / (F.col(n) + shared_rows)
+
+        def side(rule: str, name: str) -> Column:
+            mine, theirs = F.col(f"{own}.{rule}.{name}"), F.col(f"{shared}.{rule}.{name}")
+            both = mine if rule in alone else weight * mine + (1 - weight) * theirs
+            return F.coalesce(both, mine, theirs).alias(name)
+
+        return F.struct(*[F.struct(side(rule, "low"), side(rule, "high")).alias(rule) for rule in RULES])
+
     whole = limits(merged().where(F.col("n") > 0), "of_all").drop("n").withColumn("one", F.lit(1))
-    fallback = limits(merged("lang"), "of_lang", "lang").alias("l")
-    own = limits(groups.where(F.col("n") >= min_rows), "own", "lang", "source").alias("o")
+    by_lang = limits(merged("lang"), "of_lang", "lang").alias("l")
+    own = limits(groups, "own", "lang", "source").alias("o")
     asked = measured.select(F.col(lang).alias("lang"), F.col(source).alias("source")).distinct()
     asked = asked.withColumn("one", F.lit(1)).join(F.broadcast(whole), "one", "left").alias("a")  # one row at most
-    joined = (asked.join(fallback, F.col("a.lang").eqNullSafe(F.col("l.lang")), "left")
+    joined = (asked.join(by_lang, F.col("a.lang").eqNullSafe(F.col("l.lang")), "left")
               .join(own, F.col("a.lang").eqNullSafe(F.col("o.lang")) & F.col("a.source").eqNullSafe(F.col("o.source")),
                     "left"))
-    mixed = F.struct(*[F.col(f"{'of_lang' if rule in OF_LANGUAGE else 'of_all'}.{rule}").alias(rule) for rule in RULES])
-    of_lang = F.when(F.col("l.n") >= min_rows, F.col("of_lang")).otherwise(mixed)
-    return joined.select("a.lang", "a.source", F.coalesce("own", of_lang).alias("fences"))
+    joined = joined.select("a.lang", "a.source", "own", F.col("o.n").alias("n"),
+                           lean("of_lang", "of_all", "l.n", OF_LANGUAGE).alias("shared"))
+    return joined.select("lang", "source", lean("own", "shared", "n").alias("fences"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep_text: bool = True,
           min_rows: int = 200, width: float = 3.0) -> DataFrame:
     """``docs`` with ``measures``, ``base_failed`` and ``kept``.
 
-    A document is kept if it passes the base rules and lies within all fences of its group. The measured documents are stored once, so texts are
-    read once; without ``keep_text`` the text is left out.
+    A document is kept if it passes the base rules and lies within all fences of its group. The measured documents
+    are stored once, so texts are read once; without ``keep_text`` the text is left out. Columns of ``docs`` with
+    the names of the new ones are replaced.
     """
     spark = docs.sparkSession
-    measured = measure(docs, text)
+    measured = measure(docs, text).drop("base_failed", "kept")
     measured = measured if keep_text else measured.drop(text)
     measured = write_and_read(spark, measured, fresh_output_dir(spark, "quality-measures"))
     # Sketches pick at random, so the fences are stored: every later use sees the same ones.
@@ -166,3 +180,8 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     same = F.col(f"d.{lang}").eqNullSafe(F.col("f.lang")) & F.col(f"d.{source}").eqNullSafe(F.col("f.source"))
     return measured.alias("d").join(limits, same, "left").select(
         "d.*", failed.alias("base_failed"), (~failed & within).alias("kept"))
+
+
+def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, which ``options`` go to. All columns keep their values."""
+    return among_own_columns(docs, lambda own, name: judge(own, name(text), name(lang), name(source), **options).where("kept"))

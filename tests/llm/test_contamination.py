@@ -53,3 +53,16 @@ def test_removal(spark):
     none = documents(spark, empty=True)
     assert contamination.drop_test_documents(none, tests).collect() == []
     assert contamination.drop_test_documents(docs, tests.limit(0)).count() == docs.count()
+
+
+def test_own_columns_keep_their_values(spark):
+    tests = spark.createDataFrame([(1, "five words of an item")], "item_id long, text string")
+    names = ["n_words", "test_words", "test_items", "_text", "clean"]
+    docs = spark.createDataFrame([(1, "nothing to see", *range(-5, 0)), (2, "has five words of an item inside", *range(-5, 0))],
+                                 ["doc_id", "text", *names])
+    assert [tuple(r) for r in contamination.drop_test_documents(docs, tests, window=5).collect()] == [
+        (1, "nothing to see", -5, -4, -3, -2, -1)]
+    cut = contamination.cut_test_passages(docs, tests, window=5)
+    assert cut.columns == docs.columns
+    assert sorted(tuple(r) for r in cut.collect()) == [(1, "nothing to see", -5, -4, -3, -2, -1),
+                                                       (2, "has  inside", -5, -4, -3, -2, -1)]

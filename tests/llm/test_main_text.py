@@ -81,3 +81,23 @@ def test_weights_are_learnt_from_marked_pages(spark):
     assert texts[0].startswith("A title\nFirst") and "story" not in texts[0] and texts[31] == texts[32] == ""
     assert main_text.learn_weights(pages.where("page_id > 30")) == main_text.PageWeights()
     assert main_text.add_main_text(pages.limit(0), weights).collect() == []
+
+
+@pytest.mark.parametrize("part", ['<svg class="i"/>{}', '<div class="social-science">{}</div>', '<div class="share-price">{}</div>',
+                                  '<section id="search-results">{}</section>'])
+def test_article_sections_stay(part):
+    words = " ".join(["word"] * 50)
+    page = f"<body><article><h1>A title</h1>{part.format(f'<p>{words}</p>')}</article></body>"
+    assert main_text.extract(page) == f"A title\n{words}"
+
+
+@pytest.mark.parametrize("name", ["ad-box", "comments", "share_buttons", "newsletter signup"])
+def test_other_parts_of_an_article_go(name):
+    page = f"<body><article><h1>A title</h1><p>{'word ' * 50}</p><div class='{name}'>{'other ' * 50}</div></article></body>"
+    assert "other" not in main_text.extract(page)
+
+
+def test_menu_in_a_very_deep_article():
+    words = " ".join(["word"] * 50)
+    deep = "<div>" * 300 + f"<p>{words}</p><nav>{'menu ' * 50}</nav><p>the end</p>" + "</div>" * 300
+    assert main_text.extract(f"<body><article>{deep}<p>a tail</p></article></body>") == f"{words}\nthe end\na tail"

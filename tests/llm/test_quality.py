@@ -70,3 +70,25 @@ def test_odd_documents(spark):
     assert judged.count() == docs.count() and judged.columns[:len(docs.columns)] == docs.columns
     assert all(row["base_failed"] and not row["kept"] for row in judged.where("doc_id < 4").collect())
     assert quality.judge(documents(spark, empty=True)).collect() == []
+
+
+def test_own_columns_keep_their_values(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, good, "en", "s", -1, -2, -3), (2, "short", "en", "s", -1, -2, -3)],
+                                 ["doc_id", "text", "lang", "source", "measures", "kept", "base_failed"])
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert [tuple(r) for r in kept.collect()] == [(1, good, "en", "s", -1, -2, -3)]
+    assert quality.judge(docs).where("kept").count() == 1
+
+
+def test_fences_change_smoothly_with_the_size_of_a_group(spark):
+    """One more document must not switch a group to other fences."""
+    def highest(n):
+        rows = [("a", i % 5, 0.0) for i in range(400)] + [("b", 10 + i % 5, 0.0) for i in range(n)]
+        measured = spark.createDataFrame(rows, "source string, s int, x double").selectExpr(
+            "'en' lang", "source", "named_struct('n_words', 100L, 'word_chars', 500L, 'n_symbols', 5L * s, 'n_lines', 1L, "
+            "'n_dup_lines', 0L, 'n_repeat_words', 0L, 'n_capitals', 0L) measures")
+        return quality.fences(measured).where("source = 'b'").first()["fences"]["symbol_share"]["high"]
+
+    assert abs(highest(199) - highest(201)) < 0.01
