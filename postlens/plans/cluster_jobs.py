@@ -230,6 +230,14 @@ def approx_affinity_propagation(spark: SparkSession, data_dir: str) -> DataFrame
     return affinity_labels(Corpus(spark, data_dir))
 
 
+def clubs_plus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLUBS+: as many clusters as the documents show, outliers apart (-1), with the 2-D projection."""
+    from postlens.operators.clubs import clubs
+
+    corpus = Corpus(spark, data_dir)
+    return corpus.with_projection(clubs(corpus.features)).select("tweet_id", "pc1", "pc2", "cluster")
+
+
 def hybrid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """On non-empty documents (TF-IDF refitted): mixture label, exemplar label, and the mixture label as cluster.
 
@@ -247,7 +255,6 @@ def hybrid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster count, noise share, within-cluster sum of squares and silhouette for every method."""
     from postlens.operators.reports import labelling_quality
-    from postlens.operators.ward import ward_on_microclusters
 
     corpus = Corpus(spark, data_dir)
     feats = corpus.features
@@ -259,7 +266,7 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ("kmeans", kmeans_fit(corpus).assigned.select("tweet_id", "cluster"), feats),
         ("kmeans_sentiment", sent_fit.assigned.select("tweet_id", "cluster"), sent.select("tweet_id", "features")),
         ("dbscan", dbscan_labels(corpus), feats),
-        ("agglomerative", ward_on_microclusters(feats, WARD_K)[0], feats),
+        ("agglomerative", ward_labels(corpus)[0], feats),
         ("affinity_propagation", affinity_labels(corpus).select("tweet_id", "cluster"), feats),
         ("gaussian_mixture", mixture_labels(corpus).select("tweet_id", "cluster"), feats),
         ("hybrid", mixture_labels(hybrid_corpus).select("tweet_id", "cluster"), hybrid_corpus.features),
@@ -270,3 +277,22 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((name, q["documents"], q["clusters"], q["noise_share"], q["wss"], q["silhouette"]))
     return spark.createDataFrame(rows, "method string, documents bigint, clusters bigint, noise_share double, "
                                        "wss double, silhouette double")
+
+
+def clustering_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two of five clusterings group the posts alike, as adjusted Rand index.
+
+    The hybrid labelling leaves out empty documents; each pair is compared on the posts that both label.
+    """
+    from postlens.operators.reports import labelling_agreement
+
+    corpus = Corpus(spark, data_dir)
+    sentiment = fit_kmeans(corpus.sentiment_features().select("tweet_id", "features"), k=KMEANS_K,
+                           max_iter=KMEANS_ITERATIONS, seed=KMEANS_SEED)
+    return labelling_agreement({
+        "tfidf_kmeans": kmeans_fit(corpus).assigned,
+        "kmeans_with_sentiment": sentiment.assigned,
+        "dbscan": dbscan_labels(corpus),
+        "agglomerative": ward_labels(corpus)[0],
+        "hybrid_clusters": mixture_labels(Corpus(spark, data_dir, non_empty=True)),
+    })
