@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from postlens.operators.features import fit_projection, project
 from postlens.operators.kmeans import cluster_costs, fit_kmeans
 from postlens.plans.corpus import Corpus
+from postlens.session import fresh_output_dir
+from postlens.sources.store import write_and_read
 
 KMEANS_K = 3
 KMEANS_ITERATIONS = 10
@@ -230,6 +232,14 @@ def approx_affinity_propagation(spark: SparkSession, data_dir: str) -> DataFrame
     return affinity_labels(Corpus(spark, data_dir))
 
 
+def cluster_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means scatter plot as counts of posts per tile and cluster, at nine zoom levels."""
+    from postlens.operators.map_tiles import tile_pyramid
+
+    # Both passes over the points must see the same ones.
+    return tile_pyramid(write_and_read(spark, tfidf_kmeans(spark, data_dir), fresh_output_dir(spark, "cluster-map")))
+
+
 def clubs_plus(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLUBS+: as many clusters as the documents show, outliers apart (-1), with the 2-D projection."""
     from postlens.operators.clubs import clubs
