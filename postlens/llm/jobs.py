@@ -119,7 +119,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = token_alignment.align_tokens(docs, default_tokenizer(), model)
+    aligned = token_alignment.align_tokens(docs, default_tokenizer(), model, with_links=False)
 
     def ids(of: Column) -> Column:
         return F.array_join(of.cast("array<string>"), ",")
@@ -129,7 +129,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_and_read(spark, aligned.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size(F.flatten("groups.a")).cast("long").alias("n_a"),
         F.size(F.flatten("groups.b")).cast("long").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
-        F.size("links").cast("long").alias("n_links"), "pairs",
+        F.aggregate("pairs", F.lit(0).cast("long"), lambda n, pair: n + pair["n"]).alias("n_links"), "pairs",
         F.when(F.size("groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256")),
         fresh_output_dir(spark, "aligned-tokens"))
     found = stored.drop("pairs").join(token_alignment.link_support(stored, "row"), "row", "left")

@@ -118,7 +118,7 @@ def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
 
 
 def align(texts: list[str | None], first: ByteTokens, second: PieceTokens, by_group: bool = False) -> list[pa.Array]:
-    """``groups``, ``links`` and ``pairs`` of each text, as :func:`align_tokens` describes them."""
+    """``groups``, ``pairs`` and ``links`` of each text, as :func:`align_tokens` describes them."""
     whole = [text or "" for text in texts]
     encoded = []
     for text, a, b in zip(whole, first.encode(whole), second.encode(whole)):
@@ -133,7 +133,9 @@ def align(texts: list[str | None], first: ByteTokens, second: PieceTokens, by_gr
         rows.append(Rows.stretches(size[ids[-1]]))
 
     # A group ends where a token of each kind ends; so does every text.
-    cuts = np.intersect1d(rows[0].starts[1:], rows[1].starts[1:])
+    ends_here = np.zeros(rows[0].starts[-1] + 1, bool)
+    ends_here[rows[0].starts[1:]] = True
+    cuts = rows[1].starts[1:][ends_here[rows[1].starts[1:]]]
     of_group = [Rows.single(np.searchsorted(cuts, r.starts[1:])) for r in rows]
     members = [r.transposed(len(cuts)) for r in of_group]
     left, right, width = (of_group[0], members[1], len(ids[1])) if by_group else (
@@ -151,16 +153,17 @@ def align(texts: list[str | None], first: ByteTokens, second: PieceTokens, by_gr
     pairs = pa.StructArray.from_arrays([pa.array(found >> 20 & 0xFFFFF, pa.int32()), pa.array(found & 0xFFFFF, pa.int32()),
                                         pa.array(n, pa.int32())], ["a", "b", "n"])
     every = np.arange(len(texts) + 1)
-    return [_lists(groups, ends[0]), _lists(links, np.searchsorted(text, every)), _lists(pairs, np.searchsorted(found >> 40, every))]
+    return [_lists(groups, ends[0]), _lists(pairs, np.searchsorted(found >> 40, every)), _lists(links, np.searchsorted(text, every))]
 
 
-def align_tokens(docs: DataFrame, tokenizer: str, piece_model: bytes, text: str = "text", by_group: bool = False) -> DataFrame:
+def align_tokens(docs: DataFrame, tokenizer: str, piece_model: bytes, text: str = "text", by_group: bool = False,
+                 with_links: bool = True) -> DataFrame:
     """``docs`` with ``groups``, ``links`` and ``pairs`` between the tokens of two tokenizers for a space and the text.
 
     ``groups`` cuts the text where tokens of both kinds end: the ids ``a`` and ``b`` in each group, in order.
     ``links`` has every two tokens that overlap: their places ``a`` and ``b`` in the text's tokens, and how many
     bytes they share. With ``by_group`` it has every two tokens of one group instead, of which a long group has many.
-    ``pairs`` says how often two ids are linked in the text.
+    ``pairs`` says how often two ids are linked in the text. If that is enough, ``with_links`` can leave out ``links``.
 
     All three are empty for null and empty texts, and for those that a tokenizer doesn't give back byte for byte.
     Columns of ``docs`` with these names are replaced. ``tokenizer`` is a byte-level definition from
@@ -174,8 +177,10 @@ def align_tokens(docs: DataFrame, tokenizer: str, piece_model: bytes, text: str
         parts = [align(few.column(0).to_pylist(), *tokenizers, by_group) for few in text_slices(texts, 0, 1 << 20)]
         return [pa.concat_arrays(columns) for columns in zip(*parts or [align([], *tokenizers)])]
 
-    return add_columns(docs, run, "groups array<struct<a: array<int>, b: array<int>>>, "
-                                  "links array<struct<a: int, b: int, shared: int>>, pairs array<struct<a: int, b: int, n: int>>")
+    kinds = {"groups": "array<struct<a: array<int>, b: array<int>>>", "pairs": "array<struct<a: int, b: int, n: int>>",
+             "links": "array<struct<a: int, b: int, shared: int>>"}
+    names = list(kinds)[:3 if with_links else 2]
+    return add_columns(docs, lambda batch: run(batch)[:len(names)], ", ".join(f"{name} {kinds[name]}" for name in names))
 
 
 def link_support(aligned: DataFrame, key: str, broadcast_rows: int = 1_000_000) -> DataFrame:
