@@ -15,6 +15,7 @@ import json
 import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ MARKS = ",.;:!?"
 #: Letters up to this one have one lower-case form of one character, and no marks of their own.
 LAST_SIMPLE_LETTER = "ÿ"
 
+#: Lengths of the starts of words that are kept at hand, as many words share them.
+STEMS = (3, 5, 7)
+
 #: The count of a prefix that ends inside a character written as several.
 NO_PLACE = -(1 << 30)
 
@@ -55,19 +59,19 @@ class PrefixCounter:
         self.order = {pair: i for i, pair in enumerate(pairs)}
         #: The merge that makes each token, and its parts. Single characters come before all merges.
         self.made = dict.fromkeys(model["vocab"], (-1, "", "")) | {a + b: (i, a, b) for i, (a, b) in enumerate(pairs)}
-        #: For the characters of each token, how it may end: openly, with the mark of a word's end, or both.
-        self.forms: dict[str, tuple[str, ...]] = {}
-        for token in model["vocab"]:
-            characters = token.removesuffix(self.end)
-            self.forms[characters] = (*self.forms.get(characters, ()), "" if characters == token else self.end)
-        self.longest = max(map(len, self.forms))
-        #: The length of the longest token with the same last characters.
-        self.reach: dict[str, int] = {}
-        for characters in self.forms:
-            self.reach[characters[-3:]] = max(len(characters), self.reach.get(characters[-3:], 0))
+        self.tokens = list(model["vocab"])
+        number = {token: i for i, token in enumerate(self.tokens)}
+        #: For the characters of each token, its number if the word goes on and if the word ends; -1 for no token.
+        self.forms = {characters: (number.get(characters, -1), number.get(characters + self.end, -1))
+                      for characters in (token.removesuffix(self.end) for token in self.tokens)}
+        #: The lengths of longer tokens with the same last three characters, the greatest first.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for size in sorted({len(characters) for characters in self.forms if len(characters) > 2}):
+            for ending in {characters[-3:] for characters in self.forms if len(characters) == size}:
+                self.lengths[ending] = (size, *self.lengths.get(ending, ()))
         self.remembered = remembered
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.prefixes: dict[str, tuple[str, int, int]] = {}
+        self.apart: dict[int, bool] = {}
+        self.stems: dict[str, tuple[tuple[int, int, int], ...]] = {}
         self.words: dict[str, list[int]] = {}
         self.pieces: dict[str, bytes] = {}
         self.character = lru_cache(100_000)(self.tokenizer.normalizer.normalize_str)
@@ -91,45 +95,59 @@ class PrefixCounter:
             else:
                 return True
 
-    def _neighbours(self, left: str, right: str) -> bool:
-        """As :meth:`_stay_apart`, with known answers at hand."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= self.remembered:
-                self.apart.clear()
-            known = self.apart[left, right] = self._stay_apart(left, right)
+    def _neighbours(self, left: int, right: int) -> bool:
+        """Whether two neighbouring tokens, given by number, stay apart; keeps the answer at hand."""
+        if len(self.apart) >= self.remembered:
+            self.apart.clear()
+        known = self.apart[left * len(self.tokens) + right] = self._stay_apart(self.tokens[left], self.tokens[right])
         return known
 
-    def _extend(self, word: str, past: int, before: list[tuple[str, int, int]]) -> tuple[str, int, int]:
-        """What holds for the first ``past`` characters, given the same for all shorter prefixes."""
-        opened = closed = None
-        for start in range(max(0, past - max(2, self.reach.get(word[max(0, past - 3):past], 0))), past):
-            token = word[start:past]
-            forms = self.forms.get(token)
-            if forms:
-                last, done, _ = before[start]
-                if not opened and "" in forms and (not start or self._neighbours(last, token)):
-                    opened = token, done + 1
-                if not closed and self.end in forms and (not start or self._neighbours(last, token + self.end)):
-                    closed = done + 1
-                if opened and closed:
-                    return *opened, closed
-        raise ValueError(f"the tokenizer has no token for {word[past - 1]!r}")
+    def _extend(self, word: str, found: list[tuple[int, int, int]]) -> None:
+        """Add to ``found``, which covers the shorter prefixes of a word, what holds for the others."""
+        forms, lengths, apart, width = self.forms, self.lengths, self.apart, len(self.tokens)
+        for past in range(len(found), len(word) + 1):
+            last = opened = closed = 0
+            for size in (*lengths.get(word[past - 3:past], ()), 2, 1) if past > 2 else range(past, 0, -1):
+                if size > past:
+                    continue
+                start = past - size
+                form = forms.get(word[start:past])
+                if form:
+                    before, done, _ = found[start]
+                    for ends, token in enumerate(form):
+                        if token < 0 or (closed if ends else opened):
+                            continue
+                        if start:
+                            stay = apart.get(before * width + token)
+                            if not (self._neighbours(before, token) if stay is None else stay):
+                                continue
+                        if ends:
+                            closed = done + 1
+                        else:
+                            last, opened = token, done + 1
+                    if opened and closed:
+                        break
+            else:
+                raise ValueError(f"the tokenizer has no token for {word[past - 1]!r}")
+            found.append((last, opened, closed))
 
     def word_prefixes(self, word: str) -> list[int]:
         """The tokens of each prefix of a word, from one character on, when the word ends there."""
         # For each prefix: its last token and number of tokens if the word goes on, and their number if it ends.
-        found = [("", 0, 0)]
-        for past in range(1, len(word) + 1):
-            prefix = word[:past]
-            state = self.prefixes.get(prefix)
-            if state is None:
-                state = self._extend(word, past, found)
-                if past <= self.longest:
-                    if len(self.prefixes) >= self.remembered:
-                        self.prefixes.clear()
-                    self.prefixes[prefix] = state
-            found.append(state)
+        found = [(0, 0, 0)]
+        for size in STEMS:
+            if size > len(word):
+                break
+            stem = word[:size]
+            known = self.stems.get(stem)
+            if known is None:
+                self._extend(stem, found)
+                if len(self.stems) >= self.remembered:
+                    self.stems.clear()
+                self.stems[stem] = tuple(found)
+            else:
+                found = list(known)
+        self._extend(word, found)
         return [closed for _, _, closed in found[1:]]
 
     def _word(self, word: str) -> list[int]:
@@ -207,16 +225,19 @@ class PrefixCounter:
 
     def count(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The counts of all prefixes of all texts, the empty ones first, and how many each text has."""
-        lists = [(text or "").split(" ") for text in texts]
-        encoded = []
-        for pieces in lists:
-            for piece in pieces:
+        # A line feed is a blank like a space, so both may end a piece.
+        lists = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        pieces = list(chain.from_iterable(lists))
+        encoded = list(map(self.pieces.get, pieces))
+        for i, found in enumerate(encoded):
+            if found is None:
+                piece = pieces[i]
                 found = self.pieces.get(piece)
                 if found is None:
                     if len(self.pieces) >= self.remembered:
                         self.pieces.clear()
                     found = self.pieces[piece] = self._piece(piece)
-                encoded.append(found)
+                encoded[i] = found
         counts = np.frombuffer(b"".join(encoded), np.int32)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         # Each piece goes on from the total of those before it in its text.
