@@ -23,10 +23,15 @@ class KMeansFit:
     centers: np.ndarray          # (k, d) in the order of the start
     assigned: DataFrame          # key, features, cluster (renumbered by least key)
     order: dict                  # index of a centre -> renumbered cluster
+    rows: DataFrame              # the persisted rows that ``assigned`` is computed from
 
     def centers_by_cluster(self) -> dict[int, np.ndarray]:
         return {new: self.centers[old] for old, new in self.order.items()}
 
+    def release(self) -> None:
+        """Free the memory of the rows, once ``assigned`` has been used."""
+        self.rows.unpersist()
+
 
 def nearest_center(features: Column, centers: np.ndarray) -> tuple[Column, Column]:
     """(index, squared distance) of the nearest centre, ties to the lower index."""
@@ -62,8 +67,9 @@ def _move_centers(rows: DataFrame, col: str, centers: np.ndarray) -> np.ndarray:
 
 
 def fit_kmeans(features: DataFrame, key: str = "tweet_id", k: int = 3, max_iter: int = 10,
-               seed: int | None = 1, tol: float = 1e-4, col: str = "features") -> KMeansFit:
-    """Lloyd's k-means with Euclidean distance, started from distinct rows.
+               seed: int | None = 1, tol: float = 1e-4, col: str = "features",
+               start: np.ndarray | None = None) -> KMeansFit:
+    """Lloyd's k-means with Euclidean distance, started from distinct rows or the centres ``start``.
 
     The start is chosen by a seeded hash of the vectors, so labels don't depend on how the rows are
     partitioned; without a seed it differs each time. Clusters are renumbered 0, 1, ... by their least
@@ -71,9 +77,11 @@ def fit_kmeans(features: DataFrame, key: str = "tweet_id", k: int = 3, max_iter:
     """
     ship_package(features.sparkSession)
     rows = features.select(key, col).persist(StorageLevel.MEMORY_AND_DISK)
-    salt = F.lit(int(np.random.default_rng(seed).integers(1 << 62)))
-    start = rows.select(col).distinct().orderBy(F.xxhash64(salt, F.col(col)), col).limit(k).collect()
-    centers = np.array([row[0] for row in start], float)
+    if start is None:
+        salt = F.lit(int(np.random.default_rng(seed).integers(1 << 62)))
+        chosen = rows.select(col).distinct().orderBy(F.xxhash64(salt, F.col(col)), col).limit(k).collect()
+        start = [row[0] for row in chosen]
+    centers = np.array(start, float)
     for _ in range(max_iter if len(centers) else 0):
         before, centers = centers, _move_centers(rows, col, centers)
         if ((centers - before) ** 2).sum(axis=1).max() <= tol * tol:
@@ -87,7 +95,7 @@ def fit_kmeans(features: DataFrame, key: str = "tweet_id", k: int = 3, max_iter:
 
     schema = StructType([*rows.schema.fields, StructField("cluster", IntegerType())])
     renumbered, mapping = small_renumber(rows.mapInPandas(assign, schema), key, "cluster")
-    return KMeansFit(centers, renumbered, mapping)
+    return KMeansFit(centers, renumbered, mapping, rows)
 
 
 def cluster_costs(fit: KMeansFit, key: str = "tweet_id", col: str = "features") -> DataFrame:

@@ -55,9 +55,10 @@ class Cleaner:
         return expanded.withColumn(out, T.clean_text(F.col("_expanded"), None)).drop("_expanded")
 
 
-def prepare_documents(cleaned: DataFrame, key: str = "tweet_id", clean_col: str = "tweet_clean") -> DataFrame:
-    """Clustering documents: lower-cased cleaned text, the empty string where it is missing."""
-    return cleaned.select(key, F.lower(F.coalesce(F.col(clean_col), F.lit(""))).alias("doc"))
+def prepare_documents(cleaned: DataFrame, key: str = "tweet_id", clean_col: str = "tweet_clean",
+                      carry: list[str] | None = None) -> DataFrame:
+    """Clustering documents: lower-cased cleaned text, the empty string where it is missing; keeps ``carry``."""
+    return cleaned.select(key, F.lower(F.coalesce(F.col(clean_col), F.lit(""))).alias("doc"), *(carry or []))
 
 
 def drop_empty(docs: DataFrame, doc: str = "doc") -> DataFrame:

@@ -40,6 +40,7 @@ def kmeans_cost_curve(spark: SparkSession, data_dir: str, ks=range(2, 11), seed:
     for k in ks:
         fit = fit_kmeans(corpus.features, k=k, max_iter=KMEANS_ITERATIONS, seed=seed)
         stats = cluster_costs(fit).agg(F.count(F.lit(1)).alias("clusters"), F.sum("cost").alias("cost")).first()
+        fit.release()
         rows.append((int(k), int(stats["clusters"]), float(stats["cost"] or 0.0)))
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
 

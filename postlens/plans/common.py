@@ -37,11 +37,7 @@ def cleaned_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One clustering document per current post: ``(tweet_id, doc, *columns)``."""
-    cur = cleaned_current(spark, data_dir, columns)
-    docs = prepare_documents(cur)
-    if columns:
-        docs = docs.join(cur.select("tweet_id", *columns), "tweet_id")
-    return docs
+    return prepare_documents(cleaned_current(spark, data_dir, columns), carry=columns)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -105,13 +105,25 @@ def upsert_rows(spark: SparkSession, store: str, updates: DataFrame, key: str, o
     touched.unpersist()
 
 
-def read_rows(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The keyed table that :func:`upsert_rows` keeps at ``store``; empty before the first batch."""
-    folders = _current_parts(spark, store).values()
+def touched_parts(rows: DataFrame, key: str) -> set[int]:
+    """The parts of a keyed table that hold the keys of ``rows``."""
+    return {r[0] for r in rows.select(F.shiftright(F.col(key), PART_BITS)).distinct().collect()}
+
+
+def read_rows(spark: SparkSession, store: str, schema: str, parts: set[int] | None = None) -> DataFrame:
+    """The keyed table that :func:`upsert_rows` keeps at ``store``; empty before the first batch.
+
+    With ``parts`` only these are read.
+    """
+    folders = [folder for part, folder in _current_parts(spark, store).items() if parts is None or part in parts]
     return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def last_batch(spark: SparkSession, store: str) -> str | None:
+    """The last batch committed at ``store``, if any."""
+    return read_ledger(spark, store).agg(F.max("batch_id")).first()[0]
+
+
 def next_batch(spark: SparkSession, store: str) -> str:
     """A name for the batch after those committed at ``store``."""
-    last = read_ledger(spark, store).agg(F.max("batch_id")).first()[0]
-    return f"{int(last or 0) + 1:012d}"
+    return f"{int(last_batch(spark, store) or 0) + 1:012d}"
