@@ -39,6 +39,9 @@ LAST_SIMPLE_LETTER = "ÿ"
 #: Lengths of the starts of words that are kept at hand, as many words share them.
 STEMS = (3, 5, 7)
 
+#: Length of the endings of prefixes whose possible last tokens are kept at hand.
+ENDING = 4
+
 #: The count of a prefix that ends inside a character written as several.
 NO_PLACE = -(1 << 30)
 
@@ -64,13 +67,14 @@ class PrefixCounter:
         #: For the characters of each token, its number if the word goes on and if the word ends; -1 for no token.
         self.forms = {characters: (number.get(characters, -1), number.get(characters + self.end, -1))
                       for characters in (token.removesuffix(self.end) for token in self.tokens)}
-        #: The lengths of longer tokens with the same last three characters, the greatest first.
-        self.lengths: dict[str, tuple[int, ...]] = {}
-        for size in sorted({len(characters) for characters in self.forms if len(characters) > 2}):
-            for ending in {characters[-3:] for characters in self.forms if len(characters) == size}:
-                self.lengths[ending] = (size, *self.lengths.get(ending, ()))
+        #: The lengths of longer tokens with the same last ``ENDING`` characters.
+        self.longer: dict[str, set[int]] = {}
+        for characters in self.forms:
+            if len(characters) > ENDING:
+                self.longer.setdefault(characters[-ENDING:], set()).add(len(characters))
         self.remembered = remembered
         self.apart: dict[int, bool] = {}
+        self.endings: dict[str, list[tuple[int, tuple[int, int] | None]]] = {}
         self.stems: dict[str, tuple[tuple[int, int, int], ...]] = {}
         self.words: dict[str, list[int]] = {}
         self.pieces: dict[str, bytes] = {}
@@ -102,31 +106,42 @@ class PrefixCounter:
         known = self.apart[left * len(self.tokens) + right] = self._stay_apart(self.tokens[left], self.tokens[right])
         return known
 
+    def _last_tokens(self, ending: str) -> list[tuple[int, tuple[int, int] | None]]:
+        """The lengths of tokens that a prefix with this ending may end in, the greatest first, with their numbers.
+
+        The numbers of tokens longer than the ending depend on what is before it, so they are None.
+        """
+        if len(self.endings) >= self.remembered:
+            self.endings.clear()
+        found = [(size, None) for size in sorted(self.longer.get(ending, ()), reverse=True)]
+        found += [(len(ending) - at, self.forms[ending[at:]]) for at in range(len(ending)) if ending[at:] in self.forms]
+        self.endings[ending] = found
+        return found
+
     def _extend(self, word: str, found: list[tuple[int, int, int]]) -> None:
         """Add to ``found``, which covers the shorter prefixes of a word, what holds for the others."""
-        forms, lengths, apart, width = self.forms, self.lengths, self.apart, len(self.tokens)
+        forms, endings, apart, width = self.forms, self.endings, self.apart, len(self.tokens)
         for past in range(len(found), len(word) + 1):
             last = opened = closed = 0
-            for size in (*lengths.get(word[past - 3:past], ()), 2, 1) if past > 2 else range(past, 0, -1):
-                if size > past:
-                    continue
+            ending = word[past - ENDING:past] if past > ENDING else word[:past]
+            for size, form in endings.get(ending) or self._last_tokens(ending):
                 start = past - size
-                form = forms.get(word[start:past])
-                if form:
-                    before, done, _ = found[start]
-                    for ends, token in enumerate(form):
-                        if token < 0 or (closed if ends else opened):
-                            continue
-                        if start:
-                            stay = apart.get(before * width + token)
-                            if not (self._neighbours(before, token) if stay is None else stay):
-                                continue
-                        if ends:
-                            closed = done + 1
-                        else:
-                            last, opened = token, done + 1
-                    if opened and closed:
-                        break
+                if form is None:
+                    form = forms.get(word[start:past]) if start >= 0 else None
+                    if form is None:
+                        continue
+                before, done, _ = found[start]
+                going_on, ends = form
+                if not opened and going_on >= 0:
+                    stay = apart.get(before * width + going_on) if start else True
+                    if self._neighbours(before, going_on) if stay is None else stay:
+                        last, opened = going_on, done + 1
+                if not closed and ends >= 0:
+                    stay = apart.get(before * width + ends) if start else True
+                    if self._neighbours(before, ends) if stay is None else stay:
+                        closed = done + 1
+                if opened and closed:
+                    break
             else:
                 raise ValueError(f"the tokenizer has no token for {word[past - 1]!r}")
             found.append((last, opened, closed))
