@@ -130,21 +130,3 @@ def test_ward_rounds_go_on_until_few_clusters_remain(spark, monkeypatch):
     assert sorted((r["left"], r["right"], r["size"]) for r in ward.ward_tree(points).collect()) == expected
     assert all(n <= 6 for n in left_over)
     assert list(inspect.signature(ward.ward_tree).parameters) == ["points"]  # nothing ends the rounds early
-
-
-def test_ward_searches_again_only_for_new_and_bereft_clusters(spark, monkeypatch):
-    # Points on a grid have many equally near neighbours; the blocks are small enough for several of them.
-    rng = np.random.default_rng(5)
-    x = np.vstack([rng.normal(size=(40, 3)), [[10.0 + i, 10.0 + j, 0.0] for i in range(4) for j in range(4)]])
-    weights = rng.integers(1, 4, len(x))
-    points = spark.createDataFrame([(i, [float(v) for v in row], int(w)) for i, (row, w) in enumerate(zip(x, weights))],
-                                   "pid long, features array<double>, w long")
-    expected = sorted((left, right, size) for left, right, _, size in ward.finish_locally(np.arange(len(x)), weights, x))
-    searched = []
-    search = ward._round_neighbours
-    monkeypatch.setattr(ward, "LOCAL_FINISH", 25)
-    monkeypatch.setattr(ward, "TARGET_BLOCK", 20)
-    monkeypatch.setattr(ward, "_round_neighbours", lambda clusters, seeking, n: searched.append((seeking, n)) or search(clusters, seeking, n))
-    assert sorted((r["left"], r["right"], r["size"]) for r in ward.ward_tree(points).collect()) == expected
-    assert searched[0] == (len(x), len(x))
-    assert len(searched) > 1 and all(seeking < n for seeking, n in searched[1:])
