@@ -130,3 +130,18 @@ def test_ward_rounds_go_on_until_few_clusters_remain(spark, monkeypatch):
     assert sorted((r["left"], r["right"], r["size"]) for r in ward.ward_tree(points).collect()) == expected
     assert all(n <= 6 for n in left_over)
     assert list(inspect.signature(ward.ward_tree).parameters) == ["points"]  # nothing ends the rounds early
+
+
+def test_ward_search_sends_few_copies_and_finds_the_nearest_of_all_blocks(spark, monkeypatch):
+    assert ward.block_count(70_000) <= 8 and ward.block_count(700_000) <= 14
+
+    monkeypatch.setattr(ward, "TILE", 7)
+    monkeypatch.setattr(ward, "SPREAD", 3)
+    rng = np.random.default_rng(5)
+    x, size = rng.normal(size=(40, 3)), rng.integers(1, 5, 40)
+    clusters = spark.createDataFrame([(i, int(size[i]), x[i].tolist()) for i in range(40)],
+                                     "cid long, size long, centroid array<double>")
+    cost = size[:, None] * size / (size[:, None] + size) * ((x[:, None] - x) ** 2).sum(axis=2)
+    np.fill_diagonal(cost, np.inf)
+    found = {row["cid"]: row["nn"] for row in ward._round_neighbours(clusters, 40).collect()}
+    assert [found[i] for i in range(40)] == cost.argmin(axis=1).tolist()
