@@ -1,10 +1,9 @@
 """Rule-based compound sentiment scores (Hutto and Gilbert, 2014) as a Spark job.
 
-Plan: split each text into tokens, explode them with their positions, look every token up in
-one word table (lexicon valence, booster/dampener scalar, negation flag) through a hash join,
-regroup the tokens of each post in order and apply the positional rules with array functions.
-When the input is already partitioned by its key (as current rows are) the regroup needs no
-shuffle; the word table is broadcast only when its size has been checked.
+Each task scores the texts of its rows one by one: the word table (lexicon valence, booster/dampener
+scalar, negation flag) is sent to all tasks once its size has been checked, and only lexicon words are
+weighed. So scoring needs no shuffle and no row per token. Of a word table too large to send, a join
+gives each text the words that occur in it.
 
 The rules, per token i of a post:
 
@@ -24,12 +23,16 @@ The rules, per token i of a post:
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import WS
-from postlens.sources.wordlists import small_enough
+from postlens.session import ship_package
+from postlens.sources.wordlists import MAX_LITERAL_ENTRIES
 
 # Constants of the published rule set.
 CAPS_INCREMENT = 0.733
@@ -78,7 +81,7 @@ def _count_char(text: Column, ch: str) -> Column:
 
 def punctuation_emphasis(text: Column) -> Column:
     ep = F.least(_count_char(text, "!"), F.lit(EXCLAMATION_MAX))
-    qm = F.size(F.split(F.coalesce(text, F.lit("")), "[?]", -1)) - 1
+    qm = _count_char(text, "?")
     q_amp = F.when(qm > 1, F.when(qm <= 3, qm * QUESTION_STEP).otherwise(QUESTION_MANY)).otherwise(0.0)
     return F.coalesce(ep * EXCLAMATION_STEP + q_amp, F.lit(0.0))
 
@@ -96,50 +99,122 @@ def word_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     )
 
 
-def _is_upper(t: Column) -> Column:
-    return (F.upper(t) == t) & (F.lower(t) != t)
-
-
-_SO_THIS = ["so", "this"]
-
-
-def _scalar(prev: Column, v: Column, cap_diff: Column, distance: int) -> Column:
-    """Booster/dampener contribution of a preceding token, signed like the valence."""
-    signed = F.when(v < 0, -prev["b"]).otherwise(prev["b"])
-    capped = F.when(prev["up"] & cap_diff,
-                    F.when(v > 0, signed + CAPS_INCREMENT).otherwise(signed - CAPS_INCREMENT)).otherwise(signed)
-    return F.when(prev["b"].isNotNull(), capped * DISTANCE_SCALE[distance - 1]).otherwise(F.lit(0.0))
-
-
-def _never_check(v: Column, distance: int, p1: Column, p2: Column, p3: Column) -> Column:
-    if distance == 1:
-        return F.when(p1["neg"], v * NEGATION_SCALAR).otherwise(v)
-    if distance == 2:
-        return (F.when((p2["l"] == "never") & p1["l"].isin(_SO_THIS), v * NEVER_SO_NEAR)
-                .when(p2["neg"], v * NEGATION_SCALAR).otherwise(v))
-    return (F.when(((p3["l"] == "never") & p2["l"].isin(_SO_THIS)) | p1["l"].isin(_SO_THIS), v * NEVER_SO_FAR)
-            .when(p3["neg"], v * NEGATION_SCALAR).otherwise(v))
-
-
-def _idiom_check(v: Column, cur: Column, p1: Column, p2: Column, p3: Column, n1: Column, n2: Column) -> Column:
-    idioms = F.create_map(*[x for kv in SPECIAL_IDIOMS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-
-    def look(*words):
-        return F.try_element_at(idioms, F.concat_ws(" ", *[w["l"] for w in words]))
-
-    before = F.coalesce(look(p1, cur), look(p2, p1, cur), look(p2, p1), look(p3, p2, p1), look(p3, p2))
-    zero_one = F.when(n1.isNotNull(), look(cur, n1))
-    zero_one_two = F.when(n2.isNotNull(), look(cur, n1, n2))
-    dampened = F.coalesce(F.concat_ws(" ", p2["l"], p1["l"]).isin(*DAMPENING_PHRASES)
-                          | F.concat_ws(" ", p3["l"], p2["l"]).isin(*DAMPENING_PHRASES), F.lit(False))
-    return F.coalesce(zero_one_two, zero_one, before, v) - F.when(dampened, PHRASE_DECREMENT).otherwise(0.0)
-
-
-def _least_check(v: Column, p1: Column, p2: Column) -> Column:
-    is_least = p1.isNotNull() & p1["v"].isNull() & (p1["l"] == "least")
-    return (F.when(is_least & p2.isNotNull(), F.when(~p2["l"].isin("at", "very"), v * NEGATION_SCALAR).otherwise(v))
-            .when(is_least, v * NEGATION_SCALAR)
-            .otherwise(v))
+class Token(NamedTuple):
+    """A token in lower case, and what the word table and its capitals say about it."""
+
+    word: str
+    valence: float | None
+    boost: float | None
+    negates: bool
+    upper: bool
+
+
+class Tokens(dict):
+    """The token that each part of a text between white space stands for; None for those that are dropped."""
+
+    def __init__(self, words: Iterable, remembered: int = 200_000):
+        self.words = {word: (valence, boost, negation) for word, valence, boost, negation in words}
+        self.remembered = remembered
+
+    def __missing__(self, part: str) -> Token | None:
+        stripped = part.strip(string.punctuation)
+        token = part if len(stripped) <= 2 else stripped
+        word = token.lower()
+        valence, boost, negation = self.words.get(word, (None, None, False))
+        if len(self) >= self.remembered:
+            self.clear()
+        self[part] = None if len(token) < 2 else Token(
+            word, valence, boost, negation or "n't" in word, token.upper() == token and word != token)
+        return self[part]
+
+
+_SO_THIS = ("so", "this")
+
+
+def _boosted(v: float, before: Token, mixed_case: bool, distance: int) -> float:
+    """``v`` after a booster/dampener at ``distance`` before it, whose scalar is signed like the valence."""
+    if before.boost is None:
+        return v
+    scalar = -before.boost if v < 0 else before.boost
+    if before.upper and mixed_case:
+        scalar += CAPS_INCREMENT if v > 0 else -CAPS_INCREMENT
+    return v + scalar * DISTANCE_SCALE[distance - 1]
+
+
+def _negated(v: float, distance: int, p1: Token, p2: Token | None, p3: Token | None) -> float:
+    if distance == 2 and p2.word == "never" and p1.word in _SO_THIS:
+        return v * NEVER_SO_NEAR
+    if distance == 3 and (p3.word == "never" and p2.word in _SO_THIS or p1.word in _SO_THIS):
+        return v * NEVER_SO_FAR
+    return v * NEGATION_SCALAR if (p1, p2, p3)[distance - 1].negates else v
+
+
+def _in_phrase(v: float, words: list[str], i: int) -> float:
+    """``v`` of word ``i``, which three words precede, after idioms and dampening phrases around it."""
+    for first, last in ((i, i + 3), (i, i + 2), (i - 1, i + 1), (i - 2, i + 1), (i - 2, i), (i - 3, i), (i - 3, i - 1)):
+        idiom = SPECIAL_IDIOMS.get(" ".join(words[first:last])) if last <= len(words) else None
+        if idiom is not None:
+            v = idiom
+            break
+    dampened = {" ".join(words[i - 2:i]), " ".join(words[i - 3:i - 1])} & set(DAMPENING_PHRASES)
+    return v - PHRASE_DECREMENT if dampened else v
+
+
+def valence_sum(tokens: list[Token]) -> float:
+    """The valences of a text's tokens after all rules, added up."""
+    scored = [i for i, t in enumerate(tokens) if t.valence is not None and t.boost is None]
+    if not scored:
+        return 0.0
+    words = [t.word for t in tokens]
+    mixed_case = 0 < sum(t.upper for t in tokens) < len(tokens)
+    but = words.index("but") if "but" in words else None
+    total = 0.0
+    for i in scored:
+        if words[i:i + 2] == ["kind", "of"]:
+            continue
+        v = tokens[i].valence
+        if tokens[i].upper and mixed_case:
+            v += CAPS_INCREMENT if v > 0 else -CAPS_INCREMENT
+        p1, p2, p3 = (tokens[i - d] if i >= d else None for d in (1, 2, 3))
+        for distance, before in enumerate((p1, p2, p3), 1):
+            if before is not None and before.valence is None:
+                v = _negated(_boosted(v, before, mixed_case, distance), distance, p1, p2, p3)
+                if distance == 3:
+                    v = _in_phrase(v, words, i)
+        if p1 and p1.valence is None and p1.word == "least" and not (p2 and p2.word in ("at", "very")):
+            v *= NEGATION_SCALAR
+        total += v * (1.0 if but is None or i == but else BUT_BEFORE if i < but else BUT_AFTER)
+    return total
+
+
+def _sum_of(text: str | None, tokens: Tokens) -> float:
+    return valence_sum([t for t in map(tokens.__getitem__, text.split()) if t]) if text else 0.0
+
+
+def _with_valence_sums(df: DataFrame, text: str, words: DataFrame, limit: int) -> DataFrame:
+    """``df`` with ``_s``, the sum of the valences in ``text``."""
+    few = words.limit(limit + 1).collect()
+    if len(few) <= limit:
+        sent = df.sparkSession.sparkContext.broadcast([tuple(row) for row in few])
+
+        @F.pandas_udf("double")
+        def sums(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            tokens = Tokens(sent.value)
+            for texts in batches:
+                yield pd.Series([_sum_of(t, tokens) for t in texts], dtype="float64")
+
+        return df.withColumn("_s", sums(F.col(text)))
+
+    @F.pandas_udf("double")
+    def sums_of(texts: pd.Series, known: pd.Series) -> pd.Series:
+        return pd.Series([0.0 if found is None else _sum_of(t, Tokens(tuple(w.values()) for w in found))
+                          for t, found in zip(texts, known)], dtype="float64")
+
+    texts = df.select(F.col(text).alias("_text")).distinct()
+    tokens = texts.select("_text", F.explode(sentiment_tokens(F.col("_text"))).alias("_t"))
+    known = (tokens.select("_text", F.lower("_t").alias("word")).distinct().join(words, "word")
+             .groupBy("_text").agg(F.collect_list(F.struct(*words.columns)).alias("_known")))
+    return df.join(known, F.col(text) == F.col("_text"), "left").withColumn("_s", sums_of(F.col(text), F.col("_known")))
 
 
 def score_sentiment(
@@ -150,87 +225,18 @@ def score_sentiment(
     modifiers: DataFrame,
     out: str = "score",
     carry: list[str] | tuple[str, ...] = (),
+    limit: int = MAX_LITERAL_ENTRIES,
 ) -> DataFrame:
     """``(key, *carry, out)``: the compound score of ``text`` for every row of ``df`` (NULL text scores 0.0).
 
-    ``df`` should hold one row per key. When it is already hash-partitioned by ``key`` (current
-    rows are), the token rows keep that partitioning: the neighbour window only sorts within
-    tasks and the final sum per post needs no shuffle. ``carry`` columns ride along, which saves
-    joining the scores back.
+    ``carry`` columns ride along, which saves joining the scores back. A word table of up to ``limit``
+    words is sent to all tasks.
     """
-    words = word_table(lexicon, modifiers)
-    if small_enough(words):
-        words = F.broadcast(words)
-    # Tokens are computed once per post; the counts below read the stored array.
-    tokenized = df.select(
-        F.col(key).alias("_key"),
-        *[F.col(c) for c in carry],
-        punctuation_emphasis(F.col(text)).alias("_amp"),
-        sentiment_tokens(F.col(text)).alias("_toks"),
-    )
-    toks = F.col("_toks")
-    n_up = F.size(F.filter(toks, _is_upper))
-    posts = tokenized.select(
-        "_key",
-        *[F.col(c) for c in carry],
-        "_amp",
-        F.coalesce((n_up > 0) & (n_up < F.size(toks)), F.lit(False)).alias("_capdiff"),
-        F.coalesce(F.array_position(F.transform(toks, F.lower), "but"), F.lit(0)).alias("_but"),
-        F.posexplode_outer(toks).alias("_pos", "_tok"),
-    )
-    looked = posts.join(words, F.lower(posts["_tok"]) == words["word"], "left")
-    token = F.when(
-        F.col("_pos").isNotNull(),
-        F.struct(
-            F.lower("_tok").alias("l"),
-            F.col("valence").alias("v"),
-            F.col("boost").alias("b"),
-            (F.coalesce(F.col("negation"), F.lit(False)) | F.lower("_tok").contains("n't")).alias("neg"),
-            _is_upper(F.col("_tok")).alias("up"),
-        ),
-    )
-    win = Window.partitionBy("_key").orderBy("_pos")
-    rows = looked.select(
-        "_key", *carry, "_amp", "_capdiff", "_but", "_pos", token.alias("_w"),
-    ).select(
-        "*",
-        F.lag("_w", 1).over(win).alias("_p1"),
-        F.lag("_w", 2).over(win).alias("_p2"),
-        F.lag("_w", 3).over(win).alias("_p3"),
-        F.lead("_w", 1).over(win).alias("_n1"),
-        F.lead("_w", 2).over(win).alias("_n2"),
-    )
-    cur, p1, p2, p3, n1, n2 = (F.col(c) for c in ("_w", "_p1", "_p2", "_p3", "_n1", "_n2"))
-    cap_diff = F.col("_capdiff")
-    v0 = cur["v"]
-    rows = rows.withColumn(
-        "_v", F.when(cur["up"] & cap_diff, F.when(v0 > 0, v0 + CAPS_INCREMENT).otherwise(v0 - CAPS_INCREMENT)).otherwise(v0)
-    )
-    for distance, prev in ((1, p1), (2, p2), (3, p3)):
-        applies = prev.isNotNull() & prev["v"].isNull()
-        v = F.col("_v")
-        rows = rows.withColumn("_v", F.when(applies, v + _scalar(prev, v, cap_diff, distance)).otherwise(v))
-        v = F.col("_v")
-        rows = rows.withColumn("_v", F.when(applies, _never_check(v, distance, p1, p2, p3)).otherwise(v))
-        if distance == 3:
-            v = F.col("_v")
-            rows = rows.withColumn("_v", F.when(applies, _idiom_check(v, cur, p1, p2, p3, n1, n2)).otherwise(v))
-    rows = rows.withColumn("_v", _least_check(F.col("_v"), p1, p2))
-    i = F.col("_pos")
-    but_at = F.col("_but")
-    weight = (F.when(but_at == 0, F.lit(1.0)).when(i + 1 < but_at, F.lit(BUT_BEFORE))
-              .when(i + 1 > but_at, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
-    valence = (F.when(cur.isNull() | cur["b"].isNotNull(), F.lit(0.0))
-               .when((cur["l"] == "kind") & (n1["l"] == "of"), F.lit(0.0))
-               .when(cur["v"].isNull(), F.lit(0.0))
-               .otherwise(F.col("_v")))
-    per_post = rows.groupBy("_key").agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.max("_amp").alias("_amp"),
-        F.sum(valence * weight).alias("_s"),
-    )
-    total, amp = F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_amp")
+    ship_package(df.sparkSession)
+    texts = df.select(F.col(key), *[F.col(c) for c in carry if c != key], F.col(text).alias("_scored"))
+    summed = _with_valence_sums(texts, "_scored", word_table(lexicon, modifiers), limit)
+    total, amp = F.col("_s"), punctuation_emphasis(F.col("_scored"))
     widened = F.when(total > 0, total + amp).when(total < 0, total - amp).otherwise(total)
     compound = widened / F.sqrt(widened * widened + NORMALIZE_ALPHA)
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
-    return per_post.select(F.col("_key").alias(key), *[F.col(c) for c in carry], F.round(clamped, 4).alias(out))
+    return summed.select(key, *carry, F.round(clamped, 4).alias(out))

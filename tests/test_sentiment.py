@@ -24,3 +24,15 @@ def test_rule_cases(spark, toy_words):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "id long, text string")
     got = {r.id: r.score for r in score_sentiment(df, "id", "text", lex, mods).collect()}
     assert [got[i] for i in range(len(CASES))] == [c[1] for c in CASES]
+
+
+def test_scoring_shuffles_nothing_and_makes_no_row_per_token(spark, toy_words):
+    df = spark.range(3).selectExpr("id", "'not good' AS text")
+    plan = score_sentiment(df, "id", "text", *toy_words)._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Generate", "Window"))
+
+
+def test_a_large_word_table_gives_the_same_scores(spark, toy_words):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "id long, text string")
+    got = {r.id: r.score for r in score_sentiment(df, "id", "text", *toy_words, limit=1).collect()}
+    assert [got[i] for i in range(len(CASES))] == [c[1] for c in CASES]
