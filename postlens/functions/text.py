@@ -18,6 +18,7 @@ than Java's ``\\s``. NULL text stays NULL.
 from __future__ import annotations
 
 import functools
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -73,7 +74,9 @@ def _clean_keep_class() -> str:
     # the whitespace characters that decompose, and step 7 finds nothing more to delete.
     keep = [cp for cp in WHITESPACE_CODEPOINTS
             if chr(cp) in unicodedata.normalize("NFKD", chr(cp))]
-    return "A-Za-z0-9" + _class_body(keep)
+    # Single characters are looked up in a table; ranges would be tried one after the other.
+    keep += map(ord, string.ascii_letters + string.digits)
+    return "".join(f"\\x{{{cp:X}}}" for cp in keep)
 
 
 URL_PATTERN = f"http[^{WS}]+"
@@ -167,7 +170,8 @@ def clean_text(c, contractions: Column | dict[str, str] | None = None) -> Column
         t = expand_contractions(t, contractions)
     t = strip_urls(t)
     t = strip_html(t)
-    return F.regexp_replace(t, f"[^{_clean_keep_class()}]", "")
+    # Joining the runs that stay is several times faster than deleting single characters.
+    return F.array_join(F.regexp_extract_all(t, F.lit(f"[{_clean_keep_class()}]+"), 0), "")
 
 
 def is_blank(c) -> Column:

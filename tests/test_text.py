@@ -68,3 +68,11 @@ def test_tokenize_keeps_inner_empties(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(["", "a  b", " a", "a ", "  "])], "tweet_id int, doc string")
     got = [r.words for r in tokenize(df).orderBy("tweet_id").collect()]
     assert got == [[""], ["a", "", "b"], ["", "a"], ["a"], []]
+
+
+def test_clean_text_joins_what_stays_of_long_texts(spark):
+    # Made-up texts of which cleaning leaves nothing, all, or every second character.
+    texts = [None, "", "!?…", "plain words 123", "a-" * 50_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.c for r in df.select("id", T.clean_text("text", {}).alias("c")).collect()}
+    assert [got[i] for i in range(5)] == [None, "", "", "plain words 123", "a" * 50_000]
