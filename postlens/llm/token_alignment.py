@@ -27,6 +27,9 @@ from postlens.sources.store import write_and_read
 #: The character that stands for a space in pieces of the second tokenizer.
 SPACE_MARK = "▁"
 
+#: Texts are aligned so many bytes at a time; the matrices take over a hundred times as much memory.
+SLICE_BYTES = 1 << 18
+
 
 class Rows(NamedTuple):
     """A sparse matrix of zeros and ones: row i has ones in ``columns[starts[i]:starts[i + 1]]``."""
@@ -174,7 +177,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, piece_model: bytes, text: str
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
         tokenizers = shared_tokenizers(*sent.value)
         texts = batch.select([text])
-        parts = [align(few.column(0).to_pylist(), *tokenizers, by_group) for few in text_slices(texts, 0, 1 << 20)]
+        parts = [align(few.column(0).to_pylist(), *tokenizers, by_group) for few in text_slices(texts, 0, SLICE_BYTES)]
         return [pa.concat_arrays(columns) for columns in zip(*parts or [align([], *tokenizers)])]
 
     kinds = {"groups": "array<struct<a: array<int>, b: array<int>>>", "pairs": "array<struct<a: int, b: int, n: int>>",

@@ -1,10 +1,12 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from odd_rows import documents
+from postlens.llm import token_alignment
 from postlens.llm.token_alignment import ByteTokens, PieceTokens, Rows, align_tokens, link_support, product
 from postlens.llm.tokens import read_tokenizer
 
@@ -85,3 +87,13 @@ def test_support_counts_rows_and_knows_the_best_partner(spark, broadcast_rows):
     found = {row["key"]: (row["n_best"], row["count_sum"]) for row in link_support(aligned, "key", broadcast_rows).collect()}
     # 5 is linked to 7 and to 8 in two rows each, to 9 in one.
     assert found == {1: (3, 6), 2: (1, 2), 3: (5, 6), 4: (0, 3)}
+
+
+def test_long_batches_are_aligned_in_little_memory(tokenizers):
+    pair = ByteTokens(tokenizers[0]), PieceTokens(tokenizers[1])
+    tracemalloc.start()
+    text = "plain words, and more of them. " * (token_alignment.SLICE_BYTES // 31)
+    token_alignment.align([text], *pair)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
