@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions.dates import to_day
-from postlens.operators.text_ops import tokenize
+from postlens.operators.text_ops import token_counts, tokenize
 
 # Made-up post texts (not real posts) and their expected output after the seven cleaning steps,
 # with an empty contraction table.
@@ -76,3 +76,10 @@ def test_clean_text_joins_what_stays_of_long_texts(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     got = {r.id: r.c for r in df.select("id", T.clean_text("text", {}).alias("c")).collect()}
     assert [got[i] for i in range(5)] == [None, "", "", "plain words 123", "a" * 50_000]
+
+
+def test_tokens_are_counted_without_a_row_for_each_row_and_token(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a", ""]), (3, []), (4, None)], "id int, words array<string>")
+    counts = token_counts(docs, "words")
+    assert {tuple(r) for r in counts.collect()} == {("a", 2, 3), ("b", 1, 1), ("", 1, 1)}
+    assert "id" not in counts._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1].split("\n")[0]
