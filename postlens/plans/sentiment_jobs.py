@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import to_day
 from postlens.operators.sentiment import score_sentiment, sentiment_tokens
+from postlens.operators.text_ops import token_counts
 from postlens.plans.common import cleaned_current, cleaner, scored_current, sentiment_inputs
 from postlens.plans.ingest_jobs import current_tweets, not_stored
 from postlens.session import fresh_output_dir
@@ -169,19 +170,17 @@ def approx_daily_sentiment_median(spark: SparkSession, data_dir: str, accuracy:
 def lexicon_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and post counts of each lexicon token in the cleaned posts.
 
-    Tokens are exploded per post, counted per (post, token) and joined to the lexicon, so a very
-    common token is combined before the join.
+    Tokens are counted before they are joined to the lexicon, so a very common one is a single row there.
     """
     cur = cleaned_current(spark, data_dir).where(F.col("tweet_clean").isNotNull())
     lexicon, _ = validate_lexicon(read_lexicon(spark, data_dir))
     lex = lexicon.select("token", "valence")
     if small_enough(lex):
         lex = F.broadcast(lex)
-    tokens = cur.select("tweet_id", F.explode(sentiment_tokens(F.col("tweet_clean"))).alias("t"))
-    per_post = tokens.groupBy("tweet_id", F.lower("t").alias("token")).agg(F.count(F.lit(1)).alias("n"))
-    matched = per_post.join(lex, "token")
+    words = cur.select(F.transform(sentiment_tokens(F.col("tweet_clean")), F.lower).alias("words"))
+    matched = token_counts(words, "words").join(lex, "token")
     return matched.groupBy("token").agg(
         F.first("valence").alias("valence"),
-        F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).cast("bigint").alias("posts"),
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("docs").alias("posts"),
     )
