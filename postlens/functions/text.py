@@ -18,6 +18,7 @@ than Java's ``\\s``. NULL text stays NULL.
 from __future__ import annotations
 
 import functools
+import re
 import string
 import unicodedata
 
@@ -80,6 +81,8 @@ def _clean_keep_class() -> str:
 
 
 URL_PATTERN = f"http[^{WS}]+"
+# The same links, found faster: most of their characters are plain ones, which need no look at the large class.
+_FAST_URL_PATTERN = f"http(?=[^{WS}])[!-~]*+[^{WS}]*+"
 TAG_PATTERN = "<[^>\\n]*>"
 SPECIAL_PATTERN = f"[^A-Za-z0-9{WS}]"
 PUNCT_PATTERN = f"[^\\p{{L}}\\p{{N}}_{WS}]"
@@ -93,7 +96,7 @@ def _col(c) -> Column:
 
 def strip_urls(c) -> Column:
     """Delete every ``http`` followed by one or more non-whitespace characters."""
-    return F.regexp_replace(_col(c), URL_PATTERN, "")
+    return F.regexp_replace(_col(c), _FAST_URL_PATTERN, "")
 
 
 def strip_html(c) -> Column:
@@ -136,18 +139,37 @@ def text_pieces(c) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(PIECE_PATTERN), 0)
 
 
+# With more forms without an apostrophe than this, looking for each of them in a text no longer pays.
+_MAX_PLAIN_FORMS = 40
+
+
 def expand_contractions(c, contractions: Column | dict[str, str]) -> Column:
     """Replace each word piece found in the dictionary (curly apostrophe read as straight).
 
     The input is used as given; callers lower-case first. Pieces are never merged, so a form
-    only matches a whole word piece. A literal map is searched entry by entry, so pieces without
-    an apostrophe are only looked up when the dictionary has apostrophe-free forms of that kind.
+    only matches a whole word piece. Of a dictionary given as such, only texts and words between spaces
+    that may hold one of its forms are cut into pieces.
     """
     if isinstance(contractions, Column):
-        m, plain = contractions, None
-    else:
-        m = contraction_map_column(contractions)
-        plain = sorted(f for f in contractions if "'" not in f)
+        return _expand_pieces(c, contractions, None)
+    forms = {f: e for f, e in contractions.items() if re.fullmatch(r"\w+(?:'\w+)*", f)}
+    text, plain = _col(c), sorted(f for f in forms if "'" not in f)
+    if not forms:
+        return text
+    forms_column = contraction_map_column(forms)
+    if len(plain) > _MAX_PLAIN_FORMS:
+        return _expand_pieces(c, forms_column, plain)
+
+    def may_match(t):
+        return functools.reduce(lambda a, b: a | b, [F.contains(t, F.lit(part)) for part in ("'", "’", *plain)])
+
+    words = F.transform(F.split(text, " "), lambda w: F.when(may_match(w), _expand_pieces(w, forms_column, plain)).otherwise(w))
+    return F.when(may_match(text), F.array_join(words, " ")).otherwise(text)
+
+
+def _expand_pieces(c, m: Column, plain: list[str] | None) -> Column:
+    """``c`` with its pieces looked up in the map ``m``. A literal map is searched entry by entry, so pieces
+    without an apostrophe are only looked up if they are among ``plain``."""
     pieces = text_pieces(c)
 
     def lookup(p):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import IDF, PCA, HashingTF, IDFModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -58,8 +59,12 @@ class TfidfFit:
 
 
 def fit_tfidf(docs: DataFrame, key: str = "tweet_id", num_features: int = NUM_FEATURES) -> TfidfFit:
-    """Fit IDF over all documents and weight every document's bucket counts."""
-    counts = hashed_counts(docs, key, num_features)
+    """Fit IDF over all documents and weight every document's bucket counts.
+
+    The counts are persisted, as they are read for the fit and again for the weights; they take far less
+    space than the texts' dense features.
+    """
+    counts = hashed_counts(docs, key, num_features).persist(StorageLevel.MEMORY_AND_DISK)
     model = IDF(inputCol="tf", outputCol="features").fit(counts)
     return TfidfFit(model.transform(counts), model, int(model.numDocs))
 

@@ -145,3 +145,10 @@ def test_ward_search_sends_few_copies_and_finds_the_nearest_of_all_blocks(spark,
     np.fill_diagonal(cost, np.inf)
     found = {row["cid"]: row["nn"] for row in ward._round_neighbours(clusters, 40).collect()}
     assert [found[i] for i in range(40)] == cost.argmin(axis=1).tolist()
+
+
+def test_texts_are_counted_once_for_fit_and_weights(spark):
+    from postlens.operators.features import fit_tfidf
+
+    fit = fit_tfidf(spark.createDataFrame([(1, "a b"), (2, "a")], "tweet_id long, doc string"))
+    assert "InMemoryRelation" in fit.vectors._jdf.queryExecution().withCachedData().toString()

@@ -78,6 +78,20 @@ def test_clean_text_joins_what_stays_of_long_texts(spark):
     assert [got[i] for i in range(5)] == [None, "", "", "plain words 123", "a" * 50_000]
 
 
+def test_only_whole_word_pieces_are_expanded(spark):
+    pairs = {"gonna": "going to", "it's": "it is", "&": "and"}
+    texts = ["  it’s gonna, 'gonna'  be ", "a&b & c", "it's-gonna it's's", "", "gonnabe", None, "x\nit's\tgonna"]
+    want = ["  it is going to, 'going to'  be ", "a&b & c", "it is-going to it's's", "", "gonnabe", None, "x\nit is\tgoing to"]
+    many = pairs | {f"form{i}": "x" for i in range(60)}
+    assert _apply(spark, texts, lambda c: T.expand_contractions(c, pairs)) == want
+    assert _apply(spark, texts, lambda c: T.expand_contractions(c, many)) == want
+
+
+def test_links_end_at_any_white_space(spark):
+    texts = ["http http://a.b/c~é d", "xhttpé y", "http", "https://a\nb"]
+    assert _apply(spark, texts, T.strip_urls) == ["http  d", "x y", "http", "\nb"]
+
+
 def test_tokens_are_counted_without_a_row_for_each_row_and_token(spark):
     docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a", ""]), (3, []), (4, None)], "id int, words array<string>")
     counts = token_counts(docs, "words")
