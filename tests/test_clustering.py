@@ -152,3 +152,14 @@ def test_texts_are_counted_once_for_fit_and_weights(spark):
 
     fit = fit_tfidf(spark.createDataFrame([(1, "a b"), (2, "a")], "tweet_id long, doc string"))
     assert "InMemoryRelation" in fit.vectors._jdf.queryExecution().withCachedData().toString()
+
+
+def test_kmeans_keeps_no_second_copy_of_persisted_features(spark):
+    from postlens.operators.kmeans import fit_kmeans
+
+    rows = spark.createDataFrame([(i, [float(i // 5), 1.0]) for i in range(10)], "tweet_id long, features array<double>")
+    alone, kept = fit_kmeans(rows, k=2), fit_kmeans(rows.persist(), k=2)
+    assert kept.rows is None and alone.rows is not None
+    got = [sorted((r["tweet_id"], r["cluster"]) for r in fit.assigned.collect()) for fit in (alone, kept)]
+    assert got[0] == got[1] == [(i, i // 5) for i in range(10)]
+    rows.unpersist()
