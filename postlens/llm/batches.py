@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 from postlens.session import ship_package
 
 
-def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], columns: str) -> DataFrame:
+def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], columns: str,
+                slices: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch]) -> DataFrame:
     """``df`` with ``columns`` (a DDL string) appended; ``compute`` gives their arrays for a batch.
 
+    ``slices`` can cut batches into smaller ones, so that less of a large result is in memory at a time.
     Columns of ``df`` that have one of the new names are replaced, as ``withColumn`` would do.
     """
     ship_package(df.sparkSession)
@@ -24,7 +26,8 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=names)
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *new.fields]))
 

@@ -175,15 +175,13 @@ def align_tokens(docs: DataFrame, tokenizer: str, piece_model: bytes, text: str
     sent = docs.sparkSession.sparkContext.broadcast((tokenizer, piece_model))
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        tokenizers = shared_tokenizers(*sent.value)
-        texts = batch.select([text])
-        parts = [align(few.column(0).to_pylist(), *tokenizers, by_group) for few in text_slices(texts, 0, SLICE_BYTES)]
-        return [pa.concat_arrays(columns) for columns in zip(*parts or [align([], *tokenizers)])]
+        return align(batch.column(text).to_pylist(), *shared_tokenizers(*sent.value), by_group)[:len(names)]
 
     kinds = {"groups": "array<struct<a: array<int>, b: array<int>>>", "pairs": "array<struct<a: int, b: int, n: int>>",
              "links": "array<struct<a: int, b: int, shared: int>>"}
     names = list(kinds)[:3 if with_links else 2]
-    return add_columns(docs, lambda batch: run(batch)[:len(names)], ", ".join(f"{name} {kinds[name]}" for name in names))
+    return add_columns(docs, run, ", ".join(f"{name} {kinds[name]}" for name in names),
+                       lambda batch: text_slices(batch, batch.schema.get_field_index(text), SLICE_BYTES))
 
 
 def link_support(aligned: DataFrame, key: str, broadcast_rows: int = 1_000_000) -> DataFrame:

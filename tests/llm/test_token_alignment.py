@@ -2,11 +2,13 @@ import os
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from odd_rows import documents
 from postlens.llm import token_alignment
+from postlens.llm.batches import add_columns
 from postlens.llm.token_alignment import ByteTokens, PieceTokens, Rows, align_tokens, link_support, product
 from postlens.llm.tokens import read_tokenizer
 
@@ -97,3 +99,10 @@ def test_long_batches_are_aligned_in_little_memory(tokenizers):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60 << 20
+
+
+def test_results_of_large_batches_leave_in_slices(spark):
+    df = spark.range(5).coalesce(1)
+    sliced = add_columns(df, lambda part: [pa.array([part.num_rows] * part.num_rows)], "n long",
+                         lambda batch: [batch.slice(0, 3), batch.slice(3)])
+    assert [tuple(r) for r in sliced.collect()] == [(0, 3), (1, 3), (2, 3), (3, 2), (4, 2)]
