@@ -20,3 +20,14 @@ def _peak_bytes(job) -> int:
 def test_messages_reuse_their_memory():
     x = np.random.default_rng(4).normal(size=(200, 3))
     assert _peak_bytes(lambda: propagate(x, max_iter=5)) < 8 * 200 * 200 * 8
+
+
+def test_rows_are_compared_with_many_centres_in_slices():
+    rng = np.random.default_rng(6)
+    x, centers = rng.normal(size=(5_000, 4)), rng.normal(size=(300, 4))
+    nearest = kmeans._nearest(x, centers)
+    assert nearest.tolist() == ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1).tolist()
+    assert _peak_bytes(lambda: kmeans._nearest(x, centers)) < 5_000 * 300 * 8 / 4
+    sums = kmeans._sums(x, nearest, 301)
+    assert np.allclose(sums[:300, :4], [x[nearest == i].sum(axis=0) for i in range(300)])
+    assert sums[:, 4].tolist() == np.bincount(nearest, minlength=301).tolist()
