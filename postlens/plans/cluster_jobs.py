@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.features import fit_projection, project
-from postlens.operators.kmeans import cluster_costs, fit_kmeans
+from postlens.operators.kmeans import cluster_costs, costs_by_k, fit_kmeans
 from postlens.plans.corpus import Corpus
 from postlens.session import fresh_output_dir
 from postlens.sources.store import write_and_read
@@ -35,13 +35,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str, seed: int = KMEANS_SEED)
 
 def kmeans_cost_curve(spark: SparkSession, data_dir: str, ks=range(2, 11), seed: int = KMEANS_SEED) -> DataFrame:
     """k-means cost for each k (elbow curve)."""
-    corpus = Corpus(spark, data_dir)
-    rows = []
-    for k in ks:
-        fit = fit_kmeans(corpus.features, k=k, max_iter=KMEANS_ITERATIONS, seed=seed)
-        stats = cluster_costs(fit).agg(F.count(F.lit(1)).alias("clusters"), F.sum("cost").alias("cost")).first()
-        fit.release()
-        rows.append((int(k), int(stats["clusters"]), float(stats["cost"] or 0.0)))
+    rows = costs_by_k(Corpus(spark, data_dir).features, ks, max_iter=KMEANS_ITERATIONS, seed=seed)
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
 
 
