@@ -48,3 +48,14 @@ def test_cost_curve_reads_the_rows_once_a_round_for_all_k(spark, monkeypatch):
     assert len(passes) <= 10
     assert kmeans.costs_by_k(rows.limit(0), (2, 3)) == [(2, 0, 0.0), (3, 0, 0.0)]
     rows.unpersist()
+
+
+def test_mixture_takes_vectors_as_whole_batches(spark):
+    from postlens.operators.mixture import fit_mixture, mixture_posteriors
+
+    rows = spark.createDataFrame([(i, [float(i % 2) * 5 + i / 100, 1.0]) for i in range(40)],
+                                 "tweet_id long, features array<double>")
+    posteriors = mixture_posteriors(rows, fit_mixture(rows, k=2))
+    assert "MapInArrow" in posteriors._jdf.queryExecution().toString()
+    groups = {(r["tweet_id"] % 2, r["component"]) for r in posteriors.collect()}
+    assert len(groups) == 2
