@@ -192,7 +192,10 @@ def _sum_of(text: str | None, tokens: Tokens) -> float:
 
 
 def _with_valence_sums(df: DataFrame, text: str, words: DataFrame, limit: int) -> DataFrame:
-    """``df`` with ``_s``, the sum of the valences in ``text``."""
+    """``df`` with ``_s``, the sum of the valences in ``text``.
+
+    The sums are marked as not deterministic, so that a filter on scores doesn't prepare and score all texts again.
+    """
     few = words.limit(limit + 1).collect()
     if len(few) <= limit:
         sent = df.sparkSession.sparkContext.broadcast([tuple(row) for row in few])
@@ -203,7 +206,7 @@ def _with_valence_sums(df: DataFrame, text: str, words: DataFrame, limit: int) -
             for texts in batches:
                 yield pd.Series([_sum_of(t, tokens) for t in texts], dtype="float64")
 
-        return df.withColumn("_s", sums(F.col(text)))
+        return df.withColumn("_s", sums.asNondeterministic()(F.col(text)))
 
     @F.pandas_udf("double")
     def sums_of(texts: pd.Series, known: pd.Series) -> pd.Series:
@@ -214,7 +217,8 @@ def _with_valence_sums(df: DataFrame, text: str, words: DataFrame, limit: int) -
     tokens = texts.select("_text", F.explode(sentiment_tokens(F.col("_text"))).alias("_t"))
     known = (tokens.select("_text", F.lower("_t").alias("word")).distinct().join(words, "word")
              .groupBy("_text").agg(F.collect_list(F.struct(*words.columns)).alias("_known")))
-    return df.join(known, F.col(text) == F.col("_text"), "left").withColumn("_s", sums_of(F.col(text), F.col("_known")))
+    return df.join(known, F.col(text) == F.col("_text"), "left").withColumn(
+        "_s", sums_of.asNondeterministic()(F.col(text), F.col("_known")))
 
 
 def score_sentiment(

@@ -36,3 +36,9 @@ def test_a_large_word_table_gives_the_same_scores(spark, toy_words):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "id long, text string")
     got = {r.id: r.score for r in score_sentiment(df, "id", "text", *toy_words, limit=1).collect()}
     assert [got[i] for i in range(len(CASES))] == [c[1] for c in CASES]
+
+
+def test_a_filter_on_the_score_does_not_score_again(spark, toy_words):
+    df = spark.range(3).selectExpr("id", "'not good' AS text")
+    positive = score_sentiment(df, "id", "text", *toy_words).where("score > 0")
+    assert positive._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
